@@ -1,0 +1,33 @@
+"""Join helpers that keep broadcasts behind a measured size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count of a side we are willing to ship to every executor.
+DEFAULT_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows.
+
+    The count is one extra job over ``df``; callers pass small, already reduced
+    sides (distinct keys of a daily batch, a catalog), so that job is cheap.
+    Beyond the bound the plain DataFrame is returned and Spark shuffles both
+    sides (or re-plans adaptively from runtime sizes).
+    """
+    rows = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if rows <= max_rows else df
+
+
+def keys_present_in(big: DataFrame, keys: DataFrame, key: str,
+                    max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Distinct values of ``key`` in ``big`` that also occur in ``keys``.
+
+    With a small key set this is a broadcast semi join that streams over the
+    big side without shuffling it; the result is at most the size of ``keys``.
+    """
+    wanted = keys.select(key).where(F.col(key).isNotNull()).distinct()
+    return (big.select(key).join(broadcast_if_small(wanted, max_rows), key, "left_semi")
+            .distinct())
