@@ -50,4 +50,4 @@ def url_param(c: Column | str, name: str) -> Column:
     """
     query = F.regexp_extract(_col(c), r"^[^?#]*\?([^#]*)", 1)
     pattern = r"(?:^|&)" + name + r"=([^&#]*)"
-    return F.when(F.regexp(query, pattern), F.regexp_extract(query, pattern, 1))
+    return F.when(F.regexp(query, F.lit(pattern)), F.regexp_extract(query, pattern, 1))

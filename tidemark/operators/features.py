@@ -70,11 +70,12 @@ def features_wide(customers: DataFrame, events: DataFrame, start: dt.date | str,
     midnight_micros = F.unix_micros(F.col("feature_date").cast("timestamp"))
     recency = F.floor((midnight_micros - F.unix_micros("last_event_time"))
                       / F.lit(MICROS_PER_DAY)).cast("bigint")
-    joined = base.join(activity, (base.customer_id == activity.user_key)
-                       & (base.feature_date == activity.feature_date), "left")
+    activity = activity.withColumnRenamed("feature_date", "__day")
+    joined = base.join(activity, (F.col("customer_id") == F.col("user_key"))
+                       & (F.col("feature_date") == F.col("__day")), "left")
     return joined.select(
-        base.customer_id, base.feature_date,
-        F.datediff(base.feature_date, base.signup_date).cast("bigint").alias(SIGNUP),
+        "customer_id", "feature_date",
+        F.datediff("feature_date", "signup_date").cast("bigint").alias(SIGNUP),
         F.coalesce(recency, F.lit(no_activity).cast("bigint")).alias(ACTIVITY))
 
 

@@ -23,6 +23,7 @@ def build_session(master: str = "local[*]", app: str = "tidemark",
     """Build a session for local runs and tests (clusters pass their own)."""
     builder = (SparkSession.builder.master(master).appName(app)
                .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))
     for key, value in {**JOB_CONF, **(extra or {})}.items():
         builder = builder.config(key, value)
