@@ -203,6 +203,11 @@ def _check_click_records(lines: pd.Series) -> pd.DataFrame:
     return out
 
 
+def click_record_check(line: Column) -> Column:
+    """The check result struct of :func:`check_click_record` for a line column."""
+    return _check_click_records(line)
+
+
 def blank_line(c: Column | str = "line") -> Column:
     """True for empty or white-space lines."""
     col = F.col(c) if isinstance(c, str) else c

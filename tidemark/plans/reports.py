@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import events as ev
 from tidemark.operators import features as feat
+from tidemark.operators import graph, models
 from tidemark.operators import quality
 from tidemark.operators import reports as rep
 from tidemark.plans.clock import resolve, to_day
@@ -309,3 +310,49 @@ def recency_segments(spark: SparkSession, tables_dir: str, as_of=None) -> DataFr
         as_of = latest[0] if latest else dt.datetime.now(dt.timezone.utc).date()
     return rep.recency_segments(snapshots, to_day(as_of))
 
+
+
+# -- graphs and models ------------------------------------------------------
+
+def identity_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer ids grouped into persons by shared e-mail, with a stable person id."""
+    return graph.resolve_identities(_customers(spark, tables_dir))
+
+
+def page_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Importance of each page in the navigation graph of page transitions."""
+    return graph.page_rank(page_transitions(spark, tables_dir))
+
+
+def similar_users_by_pages(spark: SparkSession, tables_dir: str, threshold: float = 0.6) -> DataFrame:
+    """Pairs of users whose visited page sets have Jaccard index >= threshold."""
+    return graph.similar_user_pairs(graph.user_page_sets(_deduped(spark, tables_dir)), threshold)
+
+
+def customer_segments_kmeans(spark: SparkSession, tables_dir: str, as_of=None,
+                             k: int = 5) -> DataFrame:
+    """Behavioural segments of customers by k-means over engagement features."""
+    wh = stored_tables(spark, tables_dir)
+    day = to_day(as_of) if as_of is not None else resolve(wh)[0].date()
+    deduped = _deduped(spark, tables_dir)
+    sessions = ev.sessions_from_events(ev.session_events(deduped))
+    features = models.engagement_features(deduped, sessions, wh.read("customer_dim"), day)
+    return models.segment_customers(features, k)
+
+
+def churn_propensity(spark: SparkSession, tables_dir: str, cutoff="2024-05-31") -> DataFrame:
+    """Probability that an active user has no activity in the 30 days after the cutoff."""
+    day = to_day(cutoff)
+    deduped = _deduped(spark, tables_dir)
+    labelled = models.churn_labels(deduped, day)
+    features = models.user_history_features(deduped, day, labelled)
+    return models.fit_and_score(features, "churn_score")
+
+
+def purchase_propensity(spark: SparkSession, tables_dir: str, cutoff="2024-06-01") -> DataFrame:
+    """Probability that a recently active user purchases in the 14 days after the cutoff."""
+    day = to_day(cutoff)
+    deduped = _deduped(spark, tables_dir)
+    labelled = models.purchase_labels(deduped, day)
+    features = models.user_history_features(deduped, day, labelled)
+    return models.fit_and_score(features, "purchase_score")
