@@ -19,14 +19,17 @@ def data_dir(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
-def run_reference(sql: str, tables_dir: str) -> pd.DataFrame:
+def run_reference(sql: str, tables_dir: str) -> list[dict]:
+    """Rows of a reference query over the tables in ``tables_dir``."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in TABLES:
         path = os.path.join(tables_dir, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).df()
+    cursor = con.execute(sql)
+    names = [d[0] for d in cursor.description]
+    return [dict(zip(names, row)) for row in cursor.fetchall()]
 
 
 def _cell(value) -> str:
@@ -59,18 +62,18 @@ def _cell(value) -> str:
     return str(value)
 
 
-def canonical_rows(frame: pd.DataFrame, columns: list[str]) -> Counter:
-    frame = frame[columns]
-    return Counter(tuple(_cell(v) for v in row) for row in frame.itertuples(index=False, name=None))
+def canonical_rows(rows: list[dict], columns: list[str]) -> Counter:
+    return Counter(tuple(_cell(row[c]) for c in columns) for row in rows)
 
 
-def spark_frame(df) -> pd.DataFrame:
-    return df.toPandas()
+def spark_rows(df) -> list[dict]:
+    """Rows of a Spark result through Arrow (keeps 64-bit integers exact)."""
+    return df.toArrow().to_pylist()
 
 
-def compare(actual: pd.DataFrame, expected: pd.DataFrame, columns: list[str]) -> list[str]:
+def compare(actual: list[dict], expected: list[dict], columns: list[str]) -> list[str]:
     """Differences between two results as multisets of rows (empty when equal)."""
-    missing = [c for c in columns if c not in expected.columns]
+    missing = [c for c in columns if expected and c not in expected[0]]
     if missing:
         return [f"reference lacks columns {missing}"]
     a, e = canonical_rows(actual, columns), canonical_rows(expected, columns)
