@@ -42,9 +42,9 @@ _DASH_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 def _field(fields: Column, i: int) -> Column:
     """Field ``i`` without its quoting; an empty field is NULL."""
-    raw = fields.getItem(i)
-    inner = F.regexp_replace(F.expr(f"substring(__fields[{i}], 2, length(__fields[{i}]) - 2)"),
-                             '""', '"')
+    raw = F.get(fields, i)
+    inner = F.regexp_replace(
+        F.expr(f"substring(get(__fields, {i}), 2, length(get(__fields, {i})) - 2)"), '""', '"')
     return (F.when(raw == "", F.lit(None).cast("string"))
             .when(raw.startswith('"'), inner)
             .otherwise(raw))
@@ -86,7 +86,8 @@ def parse_customer_csv(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.col("customer_id").rlike(_CUSTOMER_ID)
         & F.expr("try_cast(trim(customer_id) AS bigint)").isNotNull())
     date_ok = F.col("signup_date").isNull() | parse_date_text(F.col("signup_date")).isNotNull()
-    reason = (F.when(F.col("__n") != len(CUSTOMER_CSV_COLUMNS), F.lit("field_count"))
+    reason = (F.when(F.col("__n").isNull() | (F.col("__n") != len(CUSTOMER_CSV_COLUMNS)),
+                     F.lit("field_count"))
               .when(~id_ok, F.lit("customer_id"))
               .when(~date_ok, F.lit("signup_date")))
     checked = typed.withColumn("reason", reason)
