@@ -172,3 +172,18 @@ def test_snapshot_day_is_replaced_and_catalog_keeps_ids(spark, scratch):
     empty = wh.spark.createDataFrame([], wh.read("feature_snapshots").schema)
     cleared = wh.replace_partition("feature_snapshots", "feature_date", AS_OF.isoformat(), empty)
     assert cleared.count() == 0
+
+
+def test_feature_versions_side_by_side(spark, scratch):
+    wh = first_warehouse(spark, scratch)
+    load.star_schema_load(wh, RUN_1)
+    rows = feature_jobs.publish_versions(wh, AS_OF, RUN_1).collect()
+    recency = {(r.customer_id, r.version): r.feature_value for r in rows
+               if r.feature_name == "days_since_last_activity"}
+    assert recency[("1", 1)] == 0 and recency[("1", 2)] == 1
+    assert recency[("2", 1)] == -1 and recency[("2", 2)] == 0
+    assert recency[("5", 1)] == 9999 and recency[("5", 2)] == 9999
+    assert {r.version for r in rows if r.feature_name == "days_since_signup"} == {1}
+    versions = {(r.feature_name, r.version) for r in wh.read("feature_versions").collect()}
+    assert versions == {("days_since_signup", 1), ("days_since_last_activity", 1),
+                        ("days_since_last_activity", 2)}

@@ -24,20 +24,16 @@ def dedup_events(facts: DataFrame) -> DataFrame:
     Among the copies of an id the kept one has the earliest created_at, then
     the largest duration_ms (NULL lowest), then the earliest event_time, then
     the smallest user_id, event_type and page_url (NULL lowest in each).
-    Event ids are nearly unique, so this aggregate has no hot key.
+    Event ids are nearly unique, so the shuffle by id has no hot key; the
+    first-row filter plans as a per-group limit of one.
     """
-    ranked = F.min(F.struct(
-        F.col("created_at").alias("created_at"),
-        F.col("duration_ms").isNull().alias("__no_duration"),
-        (-F.col("duration_ms")).alias("__neg_duration"),
-        F.col("event_time").alias("event_time"),
-        F.col("user_id").alias("user_id"),
-        F.col("event_type").alias("event_type"),
-        F.col("page_url").alias("page_url"),
-        F.col("duration_ms").alias("duration_ms")))
-    kept = facts.groupBy("event_id").agg(ranked.alias("__k"))
-    return kept.select("event_id", "__k.user_id", "__k.event_type", "__k.page_url",
-                       "__k.duration_ms", "__k.event_time", "__k.created_at")
+    order = Window.partitionBy("event_id").orderBy(
+        F.col("created_at").asc(), F.col("duration_ms").desc_nulls_last(),
+        F.col("event_time").asc_nulls_first(), F.col("user_id").asc_nulls_first(),
+        F.col("event_type").asc_nulls_first(), F.col("page_url").asc_nulls_first())
+    return (facts.withColumn("__rn", F.row_number().over(order)).where(F.col("__rn") == 1)
+            .select("event_id", "user_id", "event_type", "page_url", "duration_ms", "event_time",
+                    "created_at"))
 
 
 def with_previous(events: DataFrame, key: str, time: str, tiebreak: str,

@@ -60,8 +60,14 @@ def last_activity_by_day(events: DataFrame, start: dt.date, end: dt.date,
 
 def features_wide(customers: DataFrame, events: DataFrame, start: dt.date | str,
                   end: dt.date | str | None = None, lookback_days: int = LOOKBACK_DAYS,
-                  no_activity: int = NO_ACTIVITY, see_only_past: bool = False) -> DataFrame:
-    """One row per customer row and day: ``customer_id, feature_date`` and both features."""
+                  no_activity: int = NO_ACTIVITY, see_only_past: bool = False,
+                  calendar_recency: bool = False) -> DataFrame:
+    """One row per customer row and day: ``customer_id, feature_date`` and both features.
+
+    Recency is the floor of elapsed days from the latest event to the day's
+    midnight; with ``calendar_recency`` it is the count of calendar days
+    between the event's UTC date and the day instead.
+    """
     start = _as_date(start)
     end = _as_date(end) if end is not None else start
     days = F.sequence(F.lit(start), F.lit(end))
@@ -70,6 +76,8 @@ def features_wide(customers: DataFrame, events: DataFrame, start: dt.date | str,
     midnight_micros = F.unix_micros(F.col("feature_date").cast("timestamp"))
     recency = F.floor((midnight_micros - F.unix_micros("last_event_time"))
                       / F.lit(MICROS_PER_DAY)).cast("bigint")
+    if calendar_recency:
+        recency = F.datediff(F.col("feature_date"), F.to_date("last_event_time")).cast("bigint")
     activity = activity.withColumnRenamed("feature_date", "__day")
     joined = base.join(activity, (F.col("customer_id") == F.col("user_key"))
                        & (F.col("feature_date") == F.col("__day")), "left")

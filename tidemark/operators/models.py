@@ -116,13 +116,22 @@ def user_history_features(deduped: DataFrame, cutoff: dt.date, users: DataFrame)
 
 def fit_and_score(labelled: DataFrame, score_name: str, train_fraction: float = 0.7,
                   seed: int = 11) -> DataFrame:
-    """Logistic regression on standardised features, trained on a random
-    ``train_fraction`` of users; every user is scored with P(label = 1)."""
+    """Logistic regression on standardised features, trained on a fixed
+    ``train_fraction`` of users (chosen by a hash of user_id, so the split does
+    not depend on partitioning); every user is scored with P(label = 1).
+
+    With a single label class in the training users there is nothing to learn,
+    and every user gets that class's share as score.
+    """
+    bucket = F.pmod(F.xxhash64(F.col("user_id"), F.lit(seed)), F.lit(1000))
+    train = labelled.where(bucket < F.lit(int(train_fraction * 1000)))
+    classes = train.agg(F.count_distinct("label").alias("k"), F.avg("label").alias("rate")).first()
+    if (classes["k"] or 0) < 2:
+        return labelled.select("user_id", F.lit(float(classes["rate"] or 0.0)).alias(score_name))
     assembler = VectorAssembler(inputCols=PROPENSITY_FEATURES, outputCol="__raw")
     scaler = StandardScaler(inputCol="__raw", outputCol="__features", withMean=True, withStd=True)
     lr = LogisticRegression(featuresCol="__features", labelCol="label", maxIter=100,
                             regParam=0.01, probabilityCol="__prob")
-    train = labelled.where(F.rand(seed) < train_fraction)
     model = Pipeline(stages=[assembler, scaler, lr]).fit(train)
     scored = model.transform(labelled)
     return scored.select("user_id", vector_to_array("__prob")[1].alias(score_name))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.text import clean_event_type, clean_region, page_path, url_param, url_path
 from tidemark.functions.time import MICROS_PER_DAY, MICROS_PER_HOUR, utc_midnight
 from tidemark.operators.events import exact_rank, first_of
+from tidemark.session import shared_dir
 
 PURCHASE, PAGE_VIEW, ADD_TO_CART, CHECKOUT = "purchase", "page_view", "add_to_cart", "checkout_start"
 
@@ -423,6 +424,9 @@ def engagement_rfm(deduped: DataFrame, as_of: dt.date, lookback_days: int = 90)
         "recency_days",
         F.floor((F.unix_micros(midnight) - F.unix_micros("__last")) / F.lit(MICROS_PER_DAY))
         .cast("bigint")).drop("__last")
+    # Ranked three times and counted: cut the lineage once (one row per user).
+    shared_dir(per_user.sparkSession)
+    per_user = per_user.checkpoint(eager=True)
     n = per_user.count()
     ranked = exact_rank(per_user, "recency_days", descending=True, out="__pr")
     ranked = exact_rank(ranked, "frequency", out="__pf")

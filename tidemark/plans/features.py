@@ -83,3 +83,47 @@ def fill_feature_ids(wh: Warehouse) -> DataFrame:
     filled = cat.attach_feature_ids(snapshots, wh.read("feature_registry")).select(
         *snapshots.columns)
     return wh.replace("feature_snapshots", filled, partition_by=["feature_date"])
+
+
+# Versions of the published features: (name, version, description, transformation).
+# Version 1 is what the daily job publishes; version 2 of recency counts calendar
+# days, the form the feature documentation describes.
+FEATURE_VERSIONS = [
+    ("days_since_signup", 1, "Number of days since customer signed up",
+     "DATEDIFF(current_date, signup_date)"),
+    ("days_since_last_activity", 1, "Days since last recorded click event",
+     "FLOOR((midnight(as_of) - MAX(event_time)) / 1 day) grouped by customer_id"),
+    ("days_since_last_activity", 2, "Calendar days since the day of the last click event",
+     "DATEDIFF(as_of, DATE(MAX(event_time))) grouped by customer_id"),
+]
+VERSIONS_SCHEMA = ("feature_name string, version int, description string, "
+                   "transformation_summary string, registered_at timestamp")
+
+
+def publish_versions(wh: Warehouse, as_of: dt.date | str, run_ts: dt.datetime | str) -> DataFrame:
+    """Register every feature version and store each version's values for a day.
+
+    ``feature_versions`` holds one row per (name, version); a version already
+    registered keeps its registration time. ``feature_snapshots_versioned``
+    holds values keyed by (customer, name, version, day); the day is replaced.
+    """
+    as_of, run_ts = to_day(as_of), to_instant(run_ts)
+    spark = wh.spark
+    catalog = register_features(wh, run_ts)
+    incoming = spark.createDataFrame([(*v, run_ts) for v in FEATURE_VERSIONS], VERSIONS_SCHEMA)
+    if wh.exists("feature_versions"):
+        stored = wh.read("feature_versions")
+        incoming = stored.unionByName(incoming.join(stored.select("feature_name", "version"),
+                                                    ["feature_name", "version"], "left_anti"))
+    wh.replace("feature_versions", incoming)
+    customers, clicks = wh.read("customer_dim"), wh.read("click_facts")
+    current = feat.features_long(feat.features_wide(customers, clicks, as_of))
+    calendar = feat.features_long(feat.features_wide(customers, clicks, as_of, calendar_recency=True))
+    rows = (current.withColumn("version", F.lit(1))
+            .unionByName(calendar.where(F.col("feature_name") == feat.ACTIVITY)
+                         .withColumn("version", F.lit(2))))
+    stamped = (cat.attach_feature_ids(rows, catalog)
+               .select("customer_id", "feature_id", "feature_name", "version", "feature_value",
+                       "feature_date", F.date_trunc("second", F.lit(run_ts)).alias("created_at")))
+    return wh.replace_partition("feature_snapshots_versioned", "feature_date", as_of.isoformat(),
+                                stamped)

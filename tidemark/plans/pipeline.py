@@ -175,3 +175,10 @@ def feature_id_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The snapshot table with missing feature ids filled from the catalog."""
     wh = open_warehouse(spark, tables_dir, "feature-id-backfill")
     return feature_jobs.fill_feature_ids(wh)
+
+
+def feature_versioning(spark: SparkSession, tables_dir: str, as_of=None, run_ts=None) -> DataFrame:
+    """Every version of each feature for one day, side by side, keyed by version."""
+    wh = open_warehouse(spark, tables_dir, "feature-versioning")
+    run_ts, _ = resolve(wh, run_ts)
+    return feature_jobs.publish_versions(wh, _feature_day(wh, as_of), run_ts)

@@ -1,6 +1,6 @@
 """Typed schemas of the stored tables and of the landed line tables."""
 
-from pyspark.sql.types import (BooleanType, DateType, LongType, StringType, StructField,
+from pyspark.sql.types import (BooleanType, DateType, IntegerType, LongType, StringType, StructField,
                                StructType, TimestampType)
 
 
@@ -44,6 +44,15 @@ FEATURE_REGISTRY = _schema(
     ("quality_metrics", StringType()), ("created_at", TimestampType()),
     ("last_updated_at", TimestampType()))
 
+FEATURE_SNAPSHOTS_VERSIONED = _schema(
+    ("customer_id", StringType()), ("feature_id", LongType()), ("feature_name", StringType()),
+    ("version", IntegerType()), ("feature_value", LongType()), ("feature_date", DateType()),
+    ("created_at", TimestampType()))
+
+FEATURE_VERSIONS = _schema(
+    ("feature_name", StringType()), ("version", IntegerType()), ("description", StringType()),
+    ("transformation_summary", StringType()), ("registered_at", TimestampType()))
+
 RUN_LOG = _schema(
     ("log_id", LongType()), ("log_timestamp", TimestampType()), ("log_level", StringType()),
     ("step_name", StringType()), ("message", StringType()), ("records_loaded", LongType()),
@@ -66,6 +75,8 @@ TABLES = {
     "click_facts": CLICK_FACTS,
     "feature_snapshots": FEATURE_SNAPSHOTS,
     "feature_registry": FEATURE_REGISTRY,
+    "feature_snapshots_versioned": FEATURE_SNAPSHOTS_VERSIONED,
+    "feature_versions": FEATURE_VERSIONS,
     "run_log": RUN_LOG,
     "dq_log": DQ_LOG,
     "signup_csv": LANDED_LINES,
