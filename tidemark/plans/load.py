@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import ingest, merge, quality
@@ -65,10 +65,8 @@ class Audit:
 
 
 def _counted_replace(wh: Warehouse, name: str, df: DataFrame) -> int:
-    """Replace a table and return the number of rows written."""
-    obs = Observation(f"{name}_rows")
-    wh.replace(name, df.observe(obs, F.count(F.lit(1)).alias("rows")))
-    return int(obs.get["rows"])
+    """Replace a table and return the number of rows written (read from the new files)."""
+    return wh.replace(name, df).count()
 
 
 def load_customers(wh: Warehouse, audit: Audit) -> int:

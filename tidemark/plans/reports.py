@@ -74,7 +74,8 @@ def daily_engagement_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Events, users and duration per day and event type, stored partitioned by day."""
     wh = open_warehouse(spark, tables_dir, "daily-engagement-summary")
     summary = rep.daily_engagement_summary(_deduped(spark, tables_dir))
-    return wh.replace("daily_engagement_summary", summary, partition_by=["event_date"])
+    stored = wh.replace("daily_engagement_summary", summary, partition_by=["event_date"])
+    return stored.select(*summary.columns)
 
 
 def engagement_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
