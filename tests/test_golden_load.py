@@ -11,6 +11,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from tests.helpers import data_dir
+from tidemark.operators.events import dedup_events
 from tidemark.operators.features import customer_features
 from tidemark.plans import features as feature_jobs
 from tidemark.plans import load
@@ -187,3 +189,15 @@ def test_feature_versions_side_by_side(spark, scratch):
     versions = {(r.feature_name, r.version) for r in wh.read("feature_versions").collect()}
     assert versions == {("days_since_signup", 1), ("days_since_last_activity", 1),
                         ("days_since_last_activity", 2)}
+
+
+def test_clean_events_extend_by_load(spark, scratch):
+    wh = Warehouse(spark, os.path.join(scratch, "wh"), seed=data_dir("odd"))
+    facts = wh.read("click_facts")
+    last_load = facts.agg(F.max("created_at")).first()[0]
+    wh.replace("click_facts", facts.where(F.col("created_at") < F.lit(last_load)))
+    load.refresh_clean_events(wh)
+    wh.replace("click_facts", facts)
+    extended = load.refresh_clean_events(wh)
+    full = dedup_events(facts)
+    assert table_rows(extended) == table_rows(full)

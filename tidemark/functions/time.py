@@ -47,3 +47,13 @@ def elapsed_hours(start: Column | str, end: Column | str) -> Column:
 def elapsed_seconds(start: Column | str, end: Column | str) -> Column:
     """Whole seconds from ``start`` to ``end``, rounded down."""
     return F.floor(micros_between(start, end) / F.lit(1_000_000)).cast("bigint")
+
+
+def format_day(c: Column | str) -> Column:
+    """A date as ``yyyy-MM-dd`` text, for exports; stored columns stay typed."""
+    return F.date_format(_col(c), "yyyy-MM-dd")
+
+
+def format_instant(c: Column | str) -> Column:
+    """An instant as ``yyyy-MM-dd HH:mm:ss`` UTC text, for exports; stored columns stay typed."""
+    return F.date_format(_col(c), "yyyy-MM-dd HH:mm:ss")

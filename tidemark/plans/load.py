@@ -26,6 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import ingest, merge, quality
+from tidemark.operators.events import dedup_events
+from tidemark.operators.joins import keys_present_in
 from tidemark.plans.clock import to_instant
 from tidemark.schemas import RUN_LOG
 from tidemark.sources.warehouse import Warehouse
@@ -179,3 +181,26 @@ def star_schema_load(wh: Warehouse, run_ts: dt.datetime | str,
         step()
     return audit.frame(wh.spark)
 
+
+
+def refresh_clean_events(wh: Warehouse) -> DataFrame:
+    """Keep ``clean_click_events``: the click fact with one row per event id.
+
+    The first run de-duplicates the whole fact. Later runs take only rows
+    loaded after the latest load already in the clean table: their copies are
+    resolved among themselves, and ids already in the clean table are skipped,
+    because the stored copy has the earlier created_at and so wins. This
+    replaces a shuffle of the whole fact by one of the new loads.
+    """
+    facts = wh.read("click_facts")
+    if not wh.exists("clean_click_events"):
+        return wh.replace("clean_click_events", dedup_events(facts))
+    clean = wh.read("clean_click_events")
+    latest = clean.agg(F.max("created_at").alias("t")).first()["t"]
+    fresh = facts if latest is None else facts.where(
+        F.col("created_at") > F.lit(latest).cast("timestamp"))
+    resolved = dedup_events(fresh)
+    known = keys_present_in(clean, resolved, "event_id")
+    wh.append("clean_click_events",
+              resolved.join(known, "event_id", "left_anti").repartition("event_id"))
+    return wh.read("clean_click_events")

@@ -182,3 +182,9 @@ def feature_versioning(spark: SparkSession, tables_dir: str, as_of=None, run_ts=
     wh = open_warehouse(spark, tables_dir, "feature-versioning")
     run_ts, _ = resolve(wh, run_ts)
     return feature_jobs.publish_versions(wh, _feature_day(wh, as_of), run_ts)
+
+
+def clean_event_base(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored one-row-per-event-id click table, built or extended incrementally."""
+    wh = open_warehouse(spark, tables_dir, "clean-event-base")
+    return load.refresh_clean_events(wh)

@@ -73,6 +73,7 @@ TABLES = {
     "clickstream_rejects": REJECTS,
     "customer_dim": CUSTOMER_DIM,
     "click_facts": CLICK_FACTS,
+    "clean_click_events": CLICK_FACTS,
     "feature_snapshots": FEATURE_SNAPSHOTS,
     "feature_registry": FEATURE_REGISTRY,
     "feature_snapshots_versioned": FEATURE_SNAPSHOTS_VERSIONED,
