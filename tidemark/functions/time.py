@@ -21,15 +21,6 @@ def utc_midnight(day: dt.date | str) -> Column:
     return F.lit(dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc))
 
 
-def ts_literal(value: dt.datetime | str) -> Column:
-    """A timestamp literal; naive values are read as UTC."""
-    if isinstance(value, str):
-        value = dt.datetime.fromisoformat(value.replace("Z", "+00:00"))
-    if value.tzinfo is None:
-        value = value.replace(tzinfo=dt.timezone.utc)
-    return F.lit(value)
-
-
 def micros_between(start: Column | str, end: Column | str) -> Column:
     return F.unix_micros(_col(end)) - F.unix_micros(_col(start))
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import clean_event_type
+from tidemark.functions.time import elapsed_seconds
 
 SESSION_GAP_SECONDS = 30 * 60
 BUCKET_UNIT = "hour"
@@ -109,8 +110,7 @@ def sessions_from_events(tagged: DataFrame) -> DataFrame:
                  first.page_url.alias("landing_url"),
                  F.count_if(purchase).alias("purchases"))
             .select("user_id", "session_start", "session_end", "events",
-                    F.floor((F.unix_micros("session_end") - F.unix_micros("session_start"))
-                            / F.lit(1_000_000)).cast("bigint").alias("duration_s"),
+                    elapsed_seconds("session_start", "session_end").alias("duration_s"),
                     "landing_url", "purchases"))
 
 

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.time import MICROS_PER_DAY, utc_midnight
+from tidemark.functions.time import elapsed_days, utc_midnight
 
 SIGNUP = "days_since_signup"
 ACTIVITY = "days_since_last_activity"
@@ -73,9 +73,7 @@ def features_wide(customers: DataFrame, events: DataFrame, start: dt.date | str,
     days = F.sequence(F.lit(start), F.lit(end))
     base = customers.select("customer_id", "signup_date", F.explode(days).alias("feature_date"))
     activity = last_activity_by_day(events, start, end, lookback_days, see_only_past)
-    midnight_micros = F.unix_micros(F.col("feature_date").cast("timestamp"))
-    recency = F.floor((midnight_micros - F.unix_micros("last_event_time"))
-                      / F.lit(MICROS_PER_DAY)).cast("bigint")
+    recency = elapsed_days("last_event_time", F.col("feature_date").cast("timestamp"))
     if calendar_recency:
         recency = F.datediff(F.col("feature_date"), F.to_date("last_event_time")).cast("bigint")
     activity = activity.withColumnRenamed("feature_date", "__day")

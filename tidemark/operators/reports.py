@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import clean_event_type, clean_region, page_path, url_param, url_path
-from tidemark.functions.time import MICROS_PER_DAY, MICROS_PER_HOUR, utc_midnight
+from tidemark.functions.time import MICROS_PER_DAY, elapsed_days, elapsed_hours, utc_midnight
 from tidemark.operators.events import exact_rank, first_of
 from tidemark.session import shared_dir
 
@@ -420,10 +420,7 @@ def engagement_rfm(deduped: DataFrame, as_of: dt.date, lookback_days: int = 90)
         F.max("event_time").alias("__last"),
         F.count(F.lit(1)).alias("frequency"),
         F.coalesce(F.sum("duration_ms"), F.lit(0)).cast("bigint").alias("total_duration_ms"))
-    per_user = per_user.withColumn(
-        "recency_days",
-        F.floor((F.unix_micros(midnight) - F.unix_micros("__last")) / F.lit(MICROS_PER_DAY))
-        .cast("bigint")).drop("__last")
+    per_user = per_user.withColumn("recency_days", elapsed_days("__last", midnight)).drop("__last")
     # Ranked three times and counted: cut the lineage once (one row per user).
     shared_dir(per_user.sparkSession)
     per_user = per_user.checkpoint(eager=True)
@@ -481,8 +478,7 @@ def freshness_check(facts: DataFrame, run_ts: dt.datetime, max_lag_hours: int =
                         F.max("created_at").alias("max_created_at"),
                         F.count_if(F.col("event_time") > run).alias("future_rows"),
                         F.count_if(late).alias("late_rows"))
-    lag = F.floor((F.unix_micros(run) - F.unix_micros("max_event_time")) / F.lit(MICROS_PER_HOUR))
-    return (summary.withColumn("lag_hours", lag.cast("bigint"))
+    return (summary.withColumn("lag_hours", elapsed_hours("max_event_time", run))
             .withColumn("status", F.when(F.col("lag_hours").isNull()
                                          | (F.col("lag_hours") > max_lag_hours), F.lit("FAILED"))
                         .otherwise(F.lit("PASSED")))
