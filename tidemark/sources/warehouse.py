@@ -44,6 +44,25 @@ def _rename(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not move {src} to {dst}")
 
 
+def replace_folder(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+    """Write ``df`` as the Parquet folder ``path``, replacing it as one step.
+
+    The rows go to a sibling staging folder first; an existing folder is moved
+    aside under ``_retired`` (not deleted) before the staging folder takes its
+    name.
+    """
+    spark = df.sparkSession
+    parent, name = path.rstrip("/").rsplit("/", 1)
+    staging = f"{parent}/_staging/{name}-{uuid.uuid4().hex}"
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(staging)
+    if path_exists(spark, path):
+        _rename(spark, path, f"{parent}/_retired/{name}-{uuid.uuid4().hex}")
+    _rename(spark, staging, path)
+
+
 class Warehouse:
     """Tables named ``root/<name>``, optionally seeded from ``seed/<name>.parquet``."""
 
@@ -99,15 +118,7 @@ class Warehouse:
             df = df.repartitionByRange(cluster_by).sortWithinPartitions(cluster_by)
         elif sort_by:
             df = df.sortWithinPartitions(*sort_by)
-        staging = f"{self.root}/_staging/{name}-{uuid.uuid4().hex}"
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(staging)
-        target = self.path(name)
-        if path_exists(self.spark, target):
-            _rename(self.spark, target, f"{self.root}/_retired/{name}-{uuid.uuid4().hex}")
-        _rename(self.spark, staging, target)
+        replace_folder(df, self.path(name), partition_by)
         return self.read(name)
 
     def materialize(self, name: str, partition_by: list[str] | None = None) -> None:
@@ -131,10 +142,5 @@ class Warehouse:
         The partition is cleared even when ``df`` is empty.
         """
         self.materialize(name, partition_by=[column])
-        staging = f"{self.root}/_staging/{name}-{uuid.uuid4().hex}"
-        df.drop(column).write.mode("errorifexists").parquet(staging)
-        target = f"{self.path(name)}/{column}={value}"
-        if path_exists(self.spark, target):
-            _rename(self.spark, target, f"{self.root}/_retired/{name}-{column}={value}-{uuid.uuid4().hex}")
-        _rename(self.spark, staging, target)
+        replace_folder(df.drop(column), f"{self.path(name)}/{column}={value}")
         return self.read(name)
