@@ -11,6 +11,7 @@ from tidemark.functions.time import elapsed_days, elapsed_hours, format_day, for
 
 
 def test_text_functions(spark):
+    # Made-up event types, regions and URLs.
     rows = [(" Page_View ", " west", "https://shop.example/p/a/b?utm_source=x&q=a+b#top"),
             (None, "N/A", "/search?q=%C3%A9t%C3%A9&utm_source="),
             ("click", None, None)]

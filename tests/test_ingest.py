@@ -38,6 +38,7 @@ def test_customer_csv_rules(spark):
 
 
 def test_only_csv_files_are_read(spark):
+    # Made-up landed files: an upper-case extension, a note file and a subfolder.
     rows = [(p, n, t) for p, n, t in [
         ("in/a.CSV", 2, "1,A,B,a@x,East,2024/01/01"),
         ("in/notes.txt", 2, "batch notes"),
@@ -49,6 +50,7 @@ def test_only_csv_files_are_read(spark):
 
 
 def test_click_record_rules():
+    # Made-up click records; most are deliberately broken.
     ok = ingest.check_click_record(
         '{"EVENT_ID":"e2","Timestamp":"2024-01-10T08:00:00+01:00","USER_ID":"12",'
         '"extra":{"x":[1]},"duration_ms":7}')
@@ -76,6 +78,7 @@ def test_click_record_rules():
 
 
 def test_blank_lines_are_skipped(spark):
+    # Made-up lines: one record, two blank lines and one cut short.
     df = lines_df(spark, "in/x.json", ['{"event_id":"a"}', "   ", "", '{"event_id":"b"'])
     valid, rejects = ingest.parse_click_json(df)
     assert [r.event_id for r in valid.collect()] == ["a"]
