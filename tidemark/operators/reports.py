@@ -302,22 +302,28 @@ def conversion_funnel(tagged: DataFrame) -> DataFrame:
     """Sessions reaching view, cart, checkout and purchase in time order.
 
     The earliest qualifying event of each step is the best choice for the next
-    step, so each step is one aggregate over that step's events joined to the
-    session's previous step time.
+    step. One pass builds a narrow table (one row per session with its first
+    page view, plus the rarer cart, checkout and purchase events), which is
+    checkpointed; each later step is then one aggregate over that step's
+    events joined to the session's previous step time.
     """
     t = _etype()
-    session_key = ["user_id", "session_start"]
-    sessions = tagged.groupBy(*session_key).agg(
-        F.min(F.when(t == PAGE_VIEW, F.col("event_time"))).alias("__t1"))
-    reached = sessions
+    key = ["user_id", "session_start"]
+    step = (F.when(t == ADD_TO_CART, 2).when(t == CHECKOUT, 3).when(t == PURCHASE, 4))
+    firsts = tagged.groupBy(*key).agg(
+        F.lit(1).alias("step"), F.min(F.when(t == PAGE_VIEW, F.col("event_time"))).alias("event_time"))
+    later = tagged.select(*key, step.alias("step"), "event_time").where(F.col("step").isNotNull())
+    narrow = firsts.unionByName(later)
+    shared_dir(narrow.sparkSession)
+    narrow = narrow.checkpoint(eager=True)
+    reached = narrow.where(F.col("step") == 1).select(*key, F.col("event_time").alias("__t1"))
     prev = "__t1"
-    for i, step in enumerate([ADD_TO_CART, CHECKOUT, PURCHASE], start=2):
-        step_events = tagged.where(t == step).select(*session_key, "event_time")
-        candidates = (step_events.join(reached.where(F.col(prev).isNotNull())
-                                       .select(*session_key, prev), session_key)
+    for i in (2, 3, 4):
+        candidates = (narrow.where(F.col("step") == i)
+                      .join(reached.where(F.col(prev).isNotNull()).select(*key, prev), key)
                       .where(F.col("event_time") >= F.col(prev))
-                      .groupBy(*session_key).agg(F.min("event_time").alias(f"__t{i}")))
-        reached = reached.join(candidates, session_key, "left")
+                      .groupBy(*key).agg(F.min("event_time").alias(f"__t{i}")))
+        reached = reached.join(candidates, key, "left")
         prev = f"__t{i}"
     day = F.to_date("session_start")
     return (reached.groupBy(day.alias("session_date"))
