@@ -10,6 +10,7 @@ import math
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import data_dir
@@ -44,7 +45,8 @@ def brute_sessions(rows, gap=dt.timedelta(minutes=30)):
     return out
 
 
-def test_sessions_match_a_sequential_walk(spark):
+@pytest.mark.parametrize("bucket_unit", ["hour", "minute", "day"])
+def test_sessions_match_a_sequential_walk(spark, bucket_unit):
     rng = random.Random(5)
     rows = []
     for user in range(6):
@@ -59,7 +61,7 @@ def test_sessions_match_a_sequential_walk(spark):
     df = spark.createDataFrame(rows, SCHEMA)
     got = {(r.user_id, r.session_start.replace(tzinfo=dt.timezone.utc),
             r.session_end.replace(tzinfo=dt.timezone.utc), r.events)
-           for r in ev.sessions_from_events(ev.session_events(df)).collect()}
+           for r in ev.sessions_from_events(ev.assign_sessions(df, bucket_unit=bucket_unit)).collect()}
     expected = {(u, s.replace(tzinfo=dt.timezone.utc), e.replace(tzinfo=dt.timezone.utc), n)
                 for u, s, e, n in brute_sessions(rows)}
     assert got == expected

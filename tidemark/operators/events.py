@@ -64,14 +64,14 @@ def with_previous(events: DataFrame, key: str, time: str, tiebreak: str,
 
 def assign_sessions(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,
                     key: str = "user_id", time: str = "event_time", tiebreak: str = "event_id",
-                    carry: list[str] | None = None) -> DataFrame:
+                    carry: list[str] | None = None, bucket_unit: str = BUCKET_UNIT) -> DataFrame:
     """Add ``session_start`` and ``__is_start`` to each event (plus ``__prev_*``).
 
     A session starts at a key's first event and at every event more than
     ``gap_seconds`` after the previous one; exactly the gap stays in the
     session. Events need non-NULL key and time.
     """
-    prev = with_previous(events, key, time, tiebreak, carry or [])
+    prev = with_previous(events, key, time, tiebreak, carry or [], bucket_unit)
     gap = F.unix_micros(F.col(time)) - F.unix_micros(F.col(f"__prev_{time}"))
     flagged = prev.withColumn(
         "__is_start", F.col(f"__prev_{time}").isNull() | (gap > F.lit(gap_seconds * 1_000_000)))
