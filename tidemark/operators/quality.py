@@ -93,6 +93,48 @@ def click_fact_checks(facts: DataFrame, customers: DataFrame,
     ])
 
 
+def customer_dim_checks(customers: DataFrame, as_of, table_label: str = "dim_customer") -> DataFrame:
+    """Attribute checks of the customer dimension, in the customer-check format.
+
+    Counts rows with no e-mail, rows whose e-mail is not already trimmed and
+    lower-case or lacks an '@', rows whose normalised e-mail is shared with
+    another customer id, rows signed up after ``as_of`` and rows whose region
+    is not one of the four sales regions as stored.
+    """
+    email_key = F.lower(F.trim("email"))
+    shared = (customers.where(F.col("email").isNotNull())
+              .groupBy(email_key.alias("__email"))
+              .agg(F.count_distinct("customer_id").alias("__ids"))
+              .where(F.col("__ids") > 1).select("__email", F.lit(True).alias("__shared")))
+    tagged = (customers.withColumn("__email", email_key)
+              .join(shared, "__email", "left"))
+    metrics = tagged.agg(
+        F.count(F.lit(1)).alias("total"),
+        F.count_if(F.col("email").isNull()).alias("n1"),
+        F.count_if(F.col("email").isNotNull()
+                   & ((F.col("email") != email_key) | ~F.col("email").contains("@"))).alias("n2"),
+        F.count_if(F.col("__shared").isNotNull()).alias("n3"),
+        F.count_if(F.col("signup_date") > F.lit(as_of)).alias("n4"),
+        F.count_if(~F.coalesce(F.col("region").isin("East", "West", "North", "South"),
+                               F.lit(False))).alias("n5"))
+
+    def counted(name: str, n: str) -> Column:
+        c = F.col(n)
+        return _check(name, c > 0, c, F.format_string("%d rows failed", c), F.lit(0),
+                      "No failures")
+
+    total = F.col("total")
+    return _report(metrics, [
+        counted("Null email check", "n1"),
+        counted("Email format check", "n2"),
+        counted("Shared email check", "n3"),
+        counted("Future signup_date check", "n4"),
+        counted("Region value check", "n5"),
+        _check("Row count check", total == 0, F.lit(0), F.lit(f"No rows found in {table_label}"),
+               total, "Rows exist"),
+    ])
+
+
 def error_report(spark, error: BaseException) -> DataFrame:
     """The single row recorded when a check run raises."""
     return spark.createDataFrame([(EXCEPTION_CHECK, ERROR, 0, str(error))],

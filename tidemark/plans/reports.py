@@ -224,6 +224,18 @@ def clickstream_dq_report(spark: SparkSession, tables_dir: str, run_ts=None) ->
     return report
 
 
+def customer_dim_dq_report(spark: SparkSession, tables_dir: str, run_ts=None) -> DataFrame:
+    """Attribute checks of the customer dimension (e-mails, signup dates, regions), logged to dq_log."""
+    wh = open_warehouse(spark, tables_dir, "customer-dim-dq-report")
+    run, as_of = resolve(wh, run_ts)
+    # Six report rows reach the driver, never the data.
+    rows = quality.customer_dim_checks(wh.read("customer_dim"), as_of).collect()
+    report = spark.createDataFrame(
+        rows, "check_name string, status string, result_value bigint, message string")
+    wh.append("dq_log", report.withColumn("run_time", F.lit(run)))
+    return report
+
+
 def dq_history_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs, failures, errors and last outcome per quality check."""
     return rep.dq_history_summary(stored_tables(spark, tables_dir).read("dq_log"))
