@@ -42,12 +42,23 @@ class StopRequested(RuntimeError):
 
 
 class Audit:
-    """Appends step events to ``run_log``, numbering them after the stored maximum."""
+    """Step events for ``run_log``, numbered after the stored maximum.
+
+    Rows are buffered and appended in one write when the run ends, also when it
+    fails (use as a context manager), so a daily run adds one file to the log.
+    """
 
     def __init__(self, wh: Warehouse):
         self.wh = wh
         self.next_id: int | None = None
         self.rows: list[tuple] = []
+        self.pending: list[tuple] = []
+
+    def __enter__(self) -> "Audit":
+        return self
+
+    def __exit__(self, *exc) -> None:
+        self.flush()
 
     def log(self, level: str, step: str, message: str, records: int | None = None,
             error: str | None = None) -> None:
@@ -58,7 +69,12 @@ class Audit:
                records, error)
         self.next_id += 1
         self.rows.append(row)
-        self.wh.append("run_log", self.wh.spark.createDataFrame([row], RUN_LOG))
+        self.pending.append(row)
+
+    def flush(self) -> None:
+        if self.pending:
+            self.wh.append("run_log", self.wh.spark.createDataFrame(self.pending, RUN_LOG))
+            self.pending = []
 
     def frame(self, spark: SparkSession) -> DataFrame:
         return (spark.createDataFrame(self.rows, RUN_LOG)
@@ -167,18 +183,18 @@ def star_schema_load(wh: Warehouse, run_ts: dt.datetime | str,
     to rehearse a restart.
     """
     run_ts = to_instant(run_ts)
-    audit = Audit(wh)
-    steps = [
-        (LOAD_CSV, lambda: load_customers(wh, audit)),
-        (LOAD_JSON, lambda: load_clickstream(wh, audit)),
-        ("dq_checks", lambda: check_customers(wh, run_ts)),
-        (LOAD_DIM, lambda: merge_dimension(wh, audit, run_ts)),
-        (LOAD_FACT, lambda: insert_facts(wh, audit, run_ts)),
-    ]
-    for name, step in steps:
-        if name == stop_before:
-            raise StopRequested(f"stopped before {name}")
-        step()
+    with Audit(wh) as audit:
+        steps = [
+            (LOAD_CSV, lambda: load_customers(wh, audit)),
+            (LOAD_JSON, lambda: load_clickstream(wh, audit)),
+            ("dq_checks", lambda: check_customers(wh, run_ts)),
+            (LOAD_DIM, lambda: merge_dimension(wh, audit, run_ts)),
+            (LOAD_FACT, lambda: insert_facts(wh, audit, run_ts)),
+        ]
+        for name, step in steps:
+            if name == stop_before:
+                raise StopRequested(f"stopped before {name}")
+            step()
     return audit.frame(wh.spark)
 
 

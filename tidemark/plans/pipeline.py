@@ -45,7 +45,8 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def customer_csv_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parse landed customer CSV into the raw customer table (rejects aside)."""
     wh = open_warehouse(spark, tables_dir, "customer-csv-load")
-    load.load_customers(wh, load.Audit(wh))
+    with load.Audit(wh) as audit:
+        load.load_customers(wh, audit)
     return wh.read("raw_customers")
 
 
@@ -59,7 +60,8 @@ def customer_csv_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 def clickstream_json_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parse landed clickstream JSON Lines into the raw clickstream table."""
     wh = open_warehouse(spark, tables_dir, "clickstream-json-load")
-    load.load_clickstream(wh, load.Audit(wh))
+    with load.Audit(wh) as audit:
+        load.load_clickstream(wh, audit)
     return wh.read("raw_clickstream")
 
 
@@ -84,9 +86,9 @@ def dim_customer_upsert(spark: SparkSession, tables_dir: str, run_ts=None) -> Da
     """The customer dimension after merging the landed customers into it."""
     wh = open_warehouse(spark, tables_dir, "dim-customer-upsert")
     run_ts, _ = resolve(wh, run_ts)
-    audit = load.Audit(wh)
-    load.load_customers(wh, audit)
-    return load.merge_dimension(wh, audit, run_ts)
+    with load.Audit(wh) as audit:
+        load.load_customers(wh, audit)
+        return load.merge_dimension(wh, audit, run_ts)
 
 
 def upsert_conflict_check(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -101,9 +103,9 @@ def fact_click_insert(spark: SparkSession, tables_dir: str, run_ts=None) -> Data
     """The click fact after inserting landed events whose id is not stored yet."""
     wh = open_warehouse(spark, tables_dir, "fact-click-insert")
     run_ts, _ = resolve(wh, run_ts)
-    audit = load.Audit(wh)
-    load.load_clickstream(wh, audit)
-    load.insert_facts(wh, audit, run_ts)
+    with load.Audit(wh) as audit:
+        load.load_clickstream(wh, audit)
+        load.insert_facts(wh, audit, run_ts)
     return wh.read("click_facts")
 
 
