@@ -15,6 +15,7 @@ from tests.helpers import data_dir
 from tidemark.operators.events import dedup_events
 from tidemark.operators.features import customer_features
 from tidemark.plans import features as feature_jobs
+from tidemark.plans import reports
 from tidemark.plans import load
 from tidemark.sources.warehouse import Warehouse
 
@@ -201,3 +202,16 @@ def test_clean_events_extend_by_load(spark, scratch):
     extended = load.refresh_clean_events(wh)
     full = dedup_events(facts)
     assert table_rows(extended) == table_rows(full)
+
+
+def test_reports_read_a_stored_clean_table(spark, scratch):
+    source = data_dir("sf0.001")
+    folder = os.path.join(scratch, "tables")
+    os.makedirs(folder)
+    for name in os.listdir(source):
+        os.symlink(os.path.join(source, name), os.path.join(folder, name))
+    before = table_rows(reports.daily_active_users(spark, folder))
+    wh = Warehouse(spark, folder, seed=folder)
+    clean = load.refresh_clean_events(wh)
+    assert clean.count() == dedup_events(wh.read("click_facts")).count()
+    assert table_rows(reports.daily_active_users(spark, folder)) == before
