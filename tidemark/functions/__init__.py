@@ -2,7 +2,9 @@
 
 from tidemark.functions.text import (clean_event_type, clean_region, key_text, page_path,
                                      url_param, url_path)
-from tidemark.functions.time import elapsed_days, elapsed_hours, utc_midnight
+from tidemark.functions.time import (elapsed_days, elapsed_hours, elapsed_seconds, format_day,
+                                     format_instant, utc_midnight)
 
 __all__ = ["clean_event_type", "clean_region", "key_text", "page_path", "url_param",
-           "url_path", "elapsed_days", "elapsed_hours", "utc_midnight"]
+           "url_path", "elapsed_days", "elapsed_hours", "elapsed_seconds", "format_day",
+           "format_instant", "utc_midnight"]
