@@ -50,16 +50,18 @@ def with_previous(events: DataFrame, key: str, time: str, tiebreak: str,
     bucketed = events.withColumn("__bucket", F.date_trunc(bucket_unit, F.col(time)))
     w_in = Window.partitionBy(key, "__bucket").orderBy(time, tiebreak)
     inner = bucketed.select("*", F.lag(F.lit(True)).over(w_in).alias("__has_in"),
+                            F.lead(F.lit(True)).over(w_in).alias("__has_next"),
                             *[F.lag(c).over(w_in).alias(f"__in_{c}") for c in cols])
-    last = F.max(F.struct(*[F.col(c).alias(c) for c in cols]))
-    buckets = inner.groupBy(key, "__bucket").agg(last.alias("__last"))
+    # The last row of each bucket, read off the window output (no aggregate).
+    buckets = inner.where(F.col("__has_next").isNull()).select(
+        key, "__bucket", F.struct(*[F.col(c).alias(c) for c in cols]).alias("__last"))
     w_b = Window.partitionBy(key).orderBy("__bucket")
     buckets = buckets.select(key, "__bucket", F.lag("__last").over(w_b).alias("__before"))
     joined = inner.join(buckets, [key, "__bucket"])
     first_in_bucket = F.col("__has_in").isNull()
     prev = [F.when(first_in_bucket, F.col(f"__before.{c}")).otherwise(F.col(f"__in_{c}"))
             .alias(f"__prev_{c}") for c in cols]
-    return joined.select(*events.columns, "__bucket", *prev)
+    return joined.select(*events.columns, "__bucket", "__has_next", *prev)
 
 
 def assign_sessions(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,
@@ -79,15 +81,17 @@ def assign_sessions(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,
     w_in = (Window.partitionBy(key, "__bucket").orderBy(time, tiebreak)
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     with_local = flagged.withColumn("__local_start", F.max(start_time).over(w_in))
-    # The latest start in earlier buckets, for rows before the bucket's first start.
-    per_bucket = flagged.groupBy(key, "__bucket").agg(F.max(start_time).alias("__bucket_start"))
+    # The latest start in earlier buckets, for rows before the bucket's first start;
+    # a bucket's latest start is the running value at its last row.
+    per_bucket = with_local.where(F.col("__has_next").isNull()).select(
+        key, "__bucket", F.col("__local_start").alias("__bucket_start"))
     w_b = (Window.partitionBy(key).orderBy("__bucket")
            .rowsBetween(Window.unboundedPreceding, -1))
     carried = per_bucket.select(key, "__bucket",
                                 F.max("__bucket_start").over(w_b).alias("__carried_start"))
     return (with_local.join(carried, [key, "__bucket"])
             .withColumn("session_start", F.coalesce("__local_start", "__carried_start"))
-            .drop("__local_start", "__carried_start"))
+            .drop("__local_start", "__carried_start", "__has_next"))
 
 
 def session_events(deduped: DataFrame, carry: list[str] | None = None) -> DataFrame:
