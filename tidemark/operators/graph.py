@@ -21,42 +21,63 @@ def _checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+# -- connected components ---------------------------------------------------
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """Smallest node reachable from every linked node.
+
+    ``links`` has two columns of one comparable type; direction, repeats and loops don't matter.
+    Each round hangs the larger neighbours of every node, then the node itself, under its
+    smallest neighbour, until only stars are left. That takes a number of rounds that grows with
+    the logarithm of the graph, also for long chains; a node with many neighbours is an
+    aggregate and a splittable join, never a list.
+
+    Returns ``node, component`` for every node of a link between two different nodes.
+    """
+    first, second = links.columns
+    links = (links.select(F.greatest(first, second).alias("u"), F.least(first, second).alias("v"))
+             .where(F.col("u") != F.col("v")).distinct())
+    links, before = _checkpointed(links), None
+    while True:
+        state = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if state == before:
+            return (links.select(F.col("u").alias("node"), F.col("v").alias("component"))
+                    .union(links.select("v", "v").distinct()))
+        before = state
+        both = links.union(links.select("v", "u"))
+        lowest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+        links = (both.join(lowest, "u").where(F.col("v") > F.col("u"))
+                 .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
+        lowest = links.groupBy("u").agg(F.min("v").alias("m"))
+        links = (links.join(lowest, "u")
+                 .select(F.explode(F.array(F.struct("u", F.col("m").alias("v")),
+                                           F.struct(F.col("v").alias("u"), F.col("m").alias("v")))).alias("x"))
+                 .select("x.u", "x.v").where(F.col("u") != F.col("v")).distinct())
+        links = _checkpointed(links)
+
+
 # -- identity resolution ----------------------------------------------------
 
-def resolve_identities(customers: DataFrame, max_iterations: int = 100) -> DataFrame:
+def resolve_identities(customers: DataFrame) -> DataFrame:
     """Group customer ids linked by a shared e-mail (transitively).
 
-    E-mails are trimmed and lower-cased. Labels start as each id's own value
-    and repeatedly take the smallest label reachable through one e-mail, until
-    nothing changes: connected components of the id/e-mail graph. An e-mail
-    shared by many ids is one aggregate row, never a list of pairs.
+    E-mails are trimmed and lower-cased. Every id of an e-mail is linked to the smallest one, so
+    an e-mail shared by many ids adds one link per id, never a list of pairs.
 
     Returns ``customer_id, person_id`` (smallest id of the group, compared as
     integers) ``, group_size``.
     """
-    ids = customers.select("customer_id").distinct()
-    links = (customers.where(F.col("email").isNotNull())
-             .select("customer_id", F.lower(F.trim("email")).alias("email_key")).distinct())
-    me = F.struct(F.expr("try_cast(customer_id AS bigint)").alias("n"),
-                  F.col("customer_id").alias("text"))
-    labels = _checkpointed(ids.select("customer_id", me.alias("label")))
-    for _ in range(max_iterations):
-        by_email = (links.join(labels, "customer_id")
-                    .groupBy("email_key").agg(F.min("label").alias("email_label")))
-        reached = (links.join(by_email, "email_key")
-                   .groupBy("customer_id").agg(F.min("email_label").alias("reached")))
-        updated = (labels.join(reached, "customer_id", "left")
-                   .select("customer_id",
-                           F.least("label", F.coalesce("reached", "label")).alias("label"),
-                           (F.col("reached") < F.col("label")).alias("__moved")))
-        updated = _checkpointed(updated)
-        moved = updated.where(F.col("__moved")).limit(1).count()
-        labels = updated.drop("__moved")
-        if moved == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return (labels.join(sizes, "label")
-            .select("customer_id", F.col("label.text").alias("person_id"), "group_size"))
+    me = F.struct(F.expr("try_cast(customer_id AS bigint)").alias("n"), F.col("customer_id").alias("text"))
+    used = (customers.where(F.col("email").isNotNull())
+            .select(me.alias("me"), F.lower(F.trim("email")).alias("email_key")))
+    first = used.groupBy("email_key").agg(F.min("me").alias("first"))
+    groups = connected_components(used.join(first, "email_key").select("me", "first"))
+    labels = (customers.select("customer_id").distinct()
+              .join(groups.select(F.col("node.text").alias("customer_id"), F.col("component.text").alias("person_id")),
+                    "customer_id", "left")
+              .select("customer_id", F.coalesce("person_id", "customer_id").alias("person_id")))
+    sizes = labels.groupBy("person_id").agg(F.count(F.lit(1)).alias("group_size"))
+    return labels.join(sizes, "person_id").select("customer_id", "person_id", "group_size")
 
 
 # -- page rank --------------------------------------------------------------
