@@ -10,6 +10,7 @@ Nothing else can reach the threshold, so no link is lost.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,6 @@ from tidemark.llm.common import stored
 from tidemark.operators.graph import connected_components
 
 MAX_KEPT_WORDS = 400_000  # per Python worker; changes speed only
-SPARE_PARTS = 4
 BLOCK_DOCS = 2_000
 
 
@@ -74,24 +74,26 @@ def part_keys(grams: np.ndarray, percent: int) -> np.ndarray:
     """Keys such that any two sets with a Jaccard index of ``percent`` or more share one.
 
     Sizes are grouped in steps of a quarter. For a pair whose larger set has at most ``top``
-    n-grams, the sets differ in at most ``apart``; with ``apart + SPARE_PARTS`` parts at least
-    SPARE_PARTS parts agree. Parts that are empty in both count too, but only sets with that many
-    empty parts need a key for them. Sets use the parts of each group in which a partner may lie.
+    n-grams, the sets differ in at most ``apart``; with ``apart + spare`` parts at least ``spare``
+    parts agree. If all of those are empty, both sets have the same ``spare`` empty parts, so each
+    such choice of empty parts is a key as well; few sets have that many. Sets use the parts of each group in which a partner may lie.
     """
     size, keys, top, floor = len(grams), [], 4, 0
     while size and 100 * size >= percent * (floor + 1):
         if size <= top:
             apart = 2 * top * (100 - percent) // (100 + percent)
-            parts = apart + SPARE_PARTS
+            spare = 2 if apart < 10 else 3
+            parts = apart + spare
             part = (grams % np.uint64(parts)).astype(np.int64)
             order = np.argsort(part, kind="stable")
             starts = np.flatnonzero(np.diff(part[order], prepend=-1))
             sums = np.add.reduceat(_mix(grams[order] + np.uint64(7)), starts)
             filled = part[order][starts]
             keys.append(_mix(sums + _mix((filled + (top << 24)).astype(np.uint64))))
-            if parts - len(filled) >= SPARE_PARTS:
+            if parts - len(filled) >= spare:
                 empty = np.setdiff1d(np.arange(parts), filled)
-                keys.append(_mix(_mix((empty + (top << 24)).astype(np.uint64)) + np.uint64(1)))
+                chosen = np.array(list(combinations(empty.tolist(), spare)), np.uint64)
+                keys.append(_mix(_mix(chosen + np.uint64(top << 24)) @ _mix(np.arange(1, spare + 1, dtype=np.uint64))))
         floor, top = top, top + max(1, top // 4)
     return np.concatenate(keys) if keys else np.empty(0, np.uint64)
 
@@ -100,9 +102,11 @@ def _multiply(keys: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tu
     """Links that connect one block as all its links would.
 
     Rows of the block's product are computed from the first document outwards, each against
-    the documents not reached yet, and only where the sizes allow a link.
+    the documents not reached yet, and only where sizes allow a link: those of the whole sets, and
+    those of 64 slices of them, whose differences add up to no more than the sets differ in.
     """
     sizes, links = np.array([len(s) for s in sets]), []
+    slices = np.stack([np.bincount((s >> np.uint64(58)).astype(np.int64), minlength=64) for s in sets]).astype(np.int32)
     waiting = np.arange(len(sets))
     while len(waiting) > 1:
         reached, waiting = [waiting[0]], waiting[1:]
@@ -110,6 +114,8 @@ def _multiply(keys: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tu
             at = reached.pop()
             low, high = np.minimum(sizes[at], sizes[waiting]), np.maximum(sizes[at], sizes[waiting])
             near = waiting[100 * low >= percent * high]
+            apart = np.abs(slices[near] - slices[at]).sum(axis=1)
+            near = near[(100 + percent) * apart <= (100 - percent) * (sizes[near] + sizes[at])]
             if not len(near):
                 continue
             column = np.concatenate([sets[i] for i in near])
@@ -185,10 +191,10 @@ def _links(blocks: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFra
 def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """Connected groups of documents whose n-gram sets have a Jaccard index of ``percent``/100 or more.
 
-    ``docs`` needs ``doc_id, text``. Documents with equal sets are one row of the matrix. A block
-    beyond BLOCK_DOCS documents is multiplied in chunks that each hold its smallest set;
-    documents not linked to it are then multiplied with every chunk, so a group of any size
-    neither meets in one task nor loses a link.
+    ``docs`` needs ``doc_id, text``. Documents with equal sets are one row of the matrix. Every
+    set is first multiplied in one of its blocks; only blocks that this leaves in several groups are
+    multiplied whole. A block beyond BLOCK_DOCS documents is dealt into chunks, and documents outside
+    its main group are in every chunk, so a group of any size neither meets in one task nor loses a link.
 
     NULL and empty texts have no n-grams and stay alone; repeated rows fall into one group.
     Returns one row per input row: ``doc_id, n_shingles`` (set size) ``, component_id``
@@ -209,22 +215,17 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     first = sets.where(F.col("set_key").isNotNull()).groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
 
     blocks = stored(_blocks(docs, n, percent), "ngram-blocks")
-    chunks = blocks.groupBy("centre").agg(F.ceil(F.count(F.lit(1)) / BLOCK_DOCS).cast("int").alias("chunks"))
-    centres = chunks.select("centre", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("chunk"),
-                            F.col("centre").alias("member"))
-    members = blocks.join(chunks, "centre").select(
-        "centre", F.pmod(F.xxhash64("member"), F.col("chunks")).cast("int").alias("chunk"), "member")
     needed = blocks.select(F.explode(F.array("centre", "member")).alias("set_key")).distinct()
     texts = stored(docs.join(first.join(needed, "set_key"), "doc_id").select("set_key", "text"), "ngram-texts")
-    links = stored(_links(members.union(centres), texts, n, percent), "ngram-links")
-    groups = stored(connected_components(links), "ngram-groups")
 
-    split = stored(_strays(members, chunks.where(F.col("chunks") > 1), groups), "ngram-strays")
-    if not split.isEmpty():
-        everywhere = split.select("centre", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("chunk"), "member")
-        again = members.join(split.select("centre").distinct(), "centre", "left_semi").union(everywhere).distinct()
-        more = _links(again, texts, n, percent)
-        groups = stored(connected_components(links.union(more)), "ngram-groups")
+    # Most sets agree with the same few neighbours on many parts: one block each settles nearly all.
+    own = blocks.groupBy("member").agg(F.min("centre").alias("centre")).select("centre", "member")
+    links = stored(_links(_chunked(own), texts, n, percent), "ngram-links")
+    groups = stored(connected_components(links), "ngram-groups")
+    open_blocks = stored(_unsettled(blocks, groups), "ngram-blocks")
+    if not open_blocks.isEmpty():
+        links = links.union(_links(_chunked(open_blocks), texts, n, percent))
+        groups = stored(connected_components(links), "ngram-groups")
 
     keys = first.join(groups, F.col("set_key") == F.col("node"), "left").select(
         "set_key", "doc_id", F.coalesce("component", "set_key").alias("component"))
@@ -234,10 +235,29 @@ def similar_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
-def _strays(members: DataFrame, chunks: DataFrame, groups: DataFrame) -> DataFrame:
-    """Members of chunked blocks that are not in the group of their block's centre."""
+def _chunked(blocks: DataFrame) -> DataFrame:
+    """Blocks in chunks of about BLOCK_DOCS: ``centre, chunk, member``.
+
+    The centre and the members marked ``stray`` are in every chunk of their block.
+    """
+    if "stray" not in blocks.columns:
+        blocks = blocks.withColumn("stray", F.lit(False))
+    sizes = blocks.groupBy("centre").agg(F.ceil(F.count(F.lit(1)) / BLOCK_DOCS).cast("int").alias("chunks"))
+    every = F.sequence(F.lit(0), F.col("chunks") - 1)
+    centres = sizes.select("centre", F.explode(every).alias("chunk"), F.col("centre").alias("member"))
+    one = F.array(F.pmod(F.xxhash64("member"), F.col("chunks")).cast("int"))
+    return blocks.join(sizes, "centre").select(
+        "centre", F.explode(F.when(F.col("stray"), every).otherwise(one)).alias("chunk"), "member").union(centres)
+
+
+def _unsettled(blocks: DataFrame, groups: DataFrame) -> DataFrame:
+    """Blocks with a ``stray``, a member that is not in the group of the block's centre.
+
+    All other pairs of such a block are in one group already; a stray has to meet every member.
+    """
     group = groups.select(F.col("node").alias("member"), F.col("component").alias("own"))
     centre = groups.select(F.col("node").alias("centre"), F.col("component").alias("centres"))
-    return (members.join(chunks, "centre").join(group, "member", "left").join(centre, "centre", "left")
-            .where(F.coalesce("own", "member") != F.coalesce("centres", "centre"))
-            .select("centre", "member", "chunks"))
+    marked = (blocks.join(group, "member", "left").join(centre, "centre", "left")
+              .select("centre", "member",
+                      (F.coalesce("own", "member") != F.coalesce("centres", "centre")).alias("stray")))
+    return marked.join(marked.where("stray").select("centre").distinct(), "centre", "left_semi")
