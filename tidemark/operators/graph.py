@@ -123,8 +123,8 @@ def page_rank(transitions: DataFrame, damping: float = 0.85, tolerance: float =
         ranks = new.drop("__delta")
         dangling = stats["dangling"] or 0.0
         if stats["delta"] < tolerance:
-            break
-    return ranks.select("page", "score")
+            return ranks.select("page", "score")
+    raise RuntimeError(f"page ranks still move by {stats['delta']} after {max_iterations} rounds")
 
 
 # -- look-alike users -------------------------------------------------------

@@ -29,12 +29,10 @@ CUSTOMER_CSV_COLUMNS = ["customer_id", "first_name", "last_name", "email", "regi
                         "signup_date"]
 
 # One CSV field: double-quoted (a doubled quote inside is a quote) or plain text
-# without commas or quotes.
-_CSV_FIELD = r'(?:"(?:[^"]|"")*"|[^,"]*)'
-_CSV_LINE = rf"^{_CSV_FIELD}(?:,{_CSV_FIELD})*$"
-# A comma followed by an even number of quotes up to the end of the line is a
-# separator; inside a quoted field the count would be odd.
-_CSV_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# without commas or quotes. Possessive repeats neither backtrack nor recurse, so
+# a field of any length is read in linear time.
+_CSV_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
+_CSV_LINE = rf"^{_CSV_FIELD}(?:,{_CSV_FIELD})*+$"
 _CUSTOMER_ID = r"^ *[+-]?[0-9]+ *$"
 _SLASH_DATE = r"^[0-9]{4}/[0-9]{2}/[0-9]{2}$"
 _DASH_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
@@ -75,13 +73,14 @@ def parse_customer_csv(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
                .select("file_path", "line_no", text.alias("line"))
                .where((F.col("line_no") != 1) & (F.col("line") != "")))
     well_quoted = F.col("line").rlike(_CSV_LINE)
-    split = F.split(F.col("line"), _CSV_SEPARATOR, -1)
+    split = F.regexp_extract_all(F.concat(F.lit(","), F.col("line")), F.lit(f",({_CSV_FIELD})"), F.lit(1))
     records = records.withColumn(
         "__fields", F.when(well_quoted, split).otherwise(F.lit(None).cast("array<string>")))
     values = [_field(F.col("__fields"), i).alias(name)
               for i, name in enumerate(CUSTOMER_CSV_COLUMNS)]
     typed = records.select("file_path", "line_no", "line",
-                           F.size("__fields").alias("__n"), *values)
+                           F.size("__fields").alias("__n"), *values).withColumns(
+        {name: F.nullif(F.col(name), F.lit("")) for name in ("customer_id", "signup_date")})
     id_ok = F.col("customer_id").isNull() | (
         F.col("customer_id").rlike(_CUSTOMER_ID)
         & F.expr("try_cast(trim(customer_id) AS bigint)").isNotNull())
@@ -108,7 +107,7 @@ CLICK_JSON_FIELDS = ["event_id", "timestamp", "user_id", "event_type", "page_url
                      "duration_ms"]
 _TEXT_FIELDS = ("event_id", "event_type", "page_url")
 _INSTANT = re.compile(
-    r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)")
+    r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]+)?)?(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)")
 _DIGITS = re.compile(r"[0-9]+")
 _INT64 = (-(1 << 63), (1 << 63) - 1)
 _EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
@@ -187,6 +186,8 @@ def check_click_record(line: str) -> tuple:
         value = fields.get(name)
         if value is not None and type(value) is not str:
             return ("type",) + empty
+        if value is not None and not value.isascii() and any("\ud800" <= c <= "\udfff" for c in value):
+            return ("json",) + empty  # half of an escaped character pair is no text
     return (None, fields.get("event_id"), ts_micros, numbers["user_id"],
             fields.get("event_type"), fields.get("page_url"), numbers["duration_ms"])
 
@@ -198,10 +199,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 @F.pandas_udf(CHECKED_JSON)
 def _check_click_records(lines: pd.Series) -> pd.DataFrame:
     rows = [check_click_record(line) for line in lines]
-    out = pd.DataFrame.from_records(rows, columns=CHECKED_JSON.fieldNames())
-    for name in ("ts_micros", "user_id", "duration_ms"):
-        out[name] = out[name].astype("Int64")
-    return out
+    columns = list(zip(*rows)) or [()] * len(CHECKED_JSON)
+    # Typed from the start: a detour over floats would round large ids beside a NULL.
+    return pd.DataFrame({f.name: pd.array(values, dtype="Int64" if f.dataType == LongType() else "object")
+                         for f, values in zip(CHECKED_JSON, columns)})
 
 
 def click_record_check(line: Column) -> Column:

@@ -21,17 +21,19 @@ the fact merge skips ids that are already stored.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import ingest, merge, quality
 from tidemark.operators.events import dedup_events
-from tidemark.operators.joins import keys_present_in
 from tidemark.plans.clock import to_instant
 from tidemark.schemas import RUN_LOG
 from tidemark.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 LOAD_CSV, LOAD_JSON = "load_csv", "load_json"
 LOAD_DIM, LOAD_FACT = "load_dim_customer", "load_fact_click_events"
 STEPS = [LOAD_CSV, LOAD_JSON, "dq_checks", LOAD_DIM, LOAD_FACT]
@@ -44,8 +46,9 @@ class StopRequested(RuntimeError):
 class Audit:
     """Step events for ``run_log``, numbered after the stored maximum.
 
-    Rows are buffered and appended in one write when the run ends, also when it
-    fails (use as a context manager), so a daily run adds one file to the log.
+    Rows are appended after every step and when the run ends, also when it fails (use as a
+    context manager), so a killed run leaves its finished steps in the log. A log that can't be
+    read or written never fails the load; the rows then go to Python's logging.
     """
 
     def __init__(self, wh: Warehouse):
@@ -63,7 +66,11 @@ class Audit:
     def log(self, level: str, step: str, message: str, records: int | None = None,
             error: str | None = None) -> None:
         if self.next_id is None:
-            top = self.wh.read("run_log").agg(F.max("log_id").alias("m")).first()["m"]
+            try:
+                top = self.wh.read("run_log").agg(F.max("log_id").alias("m")).first()["m"]
+            except Exception:
+                logger.warning("run_log can't be read; numbering starts at 1", exc_info=True)
+                top = None
             self.next_id = (top or 0) + 1
         row = (self.next_id, dt.datetime.now(dt.timezone.utc), level, step, message,
                records, error)
@@ -73,7 +80,10 @@ class Audit:
 
     def flush(self) -> None:
         if self.pending:
-            self.wh.append("run_log", self.wh.spark.createDataFrame(self.pending, RUN_LOG))
+            try:
+                self.wh.append("run_log", self.wh.spark.createDataFrame(self.pending, RUN_LOG))
+            except Exception:
+                logger.warning("run_log can't be written; lost rows: %s", self.pending, exc_info=True)
             self.pending = []
 
     def frame(self, spark: SparkSession) -> DataFrame:
@@ -142,10 +152,12 @@ def merge_dimension(wh: Warehouse, audit: Audit, run_ts: dt.datetime) -> DataFra
     """Type-1 merge of ``raw_customers`` into ``customer_dim``; returns the new dimension."""
     try:
         wh.create_if_absent("customer_dim")
-        # Rows this same run inserted before a stop are set aside, so a rerun
-        # inserts them again instead of treating them as stored.
-        dimension = wh.read("customer_dim").where(F.col("created_at") != F.lit(run_ts))
         source = merge.customer_source(wh.read("raw_customers"))
+        # Rows that this same run inserted before a stop and now inserts again are set
+        # aside, so they don't count as stored. All others stay.
+        again = source.select("customer_id").distinct().withColumn("created_at", F.lit(run_ts).cast("timestamp"))
+        dimension = wh.read("customer_dim").join(again, ["customer_id", "created_at"], "left_anti").select(
+            *wh.read("customer_dim").columns)
         merged = merge.upsert_dimension(dimension, source, F.lit(run_ts))
         result = wh.replace("customer_dim", merged)
     except Exception as exc:
@@ -194,29 +206,21 @@ def star_schema_load(wh: Warehouse, run_ts: dt.datetime | str,
         for name, step in steps:
             if name == stop_before:
                 raise StopRequested(f"stopped before {name}")
-            step()
+            try:
+                step()
+            except Exception as exc:
+                if name == "dq_checks":
+                    audit.log("ERROR", name, "Failed to check raw customers", error=str(exc))
+                raise
+            audit.flush()
     return audit.frame(wh.spark)
 
 
 
 def refresh_clean_events(wh: Warehouse) -> DataFrame:
-    """Keep ``clean_click_events``: the click fact with one row per event id.
+    """Store ``clean_click_events``: the click fact with one row per event id.
 
-    The first run de-duplicates the whole fact. Later runs take only rows
-    loaded after the latest load already in the clean table: their copies are
-    resolved among themselves, and ids already in the clean table are skipped,
-    because the stored copy has the earlier created_at and so wins. This
-    replaces a shuffle of the whole fact by one of the new loads.
+    Always from the whole fact, because a late row of an old load can replace a
+    stored copy as well as add an id.
     """
-    facts = wh.read("click_facts")
-    if not wh.exists("clean_click_events"):
-        return wh.replace("clean_click_events", dedup_events(facts))
-    clean = wh.read("clean_click_events")
-    latest = clean.agg(F.max("created_at").alias("t")).first()["t"]
-    fresh = facts if latest is None else facts.where(
-        F.col("created_at") > F.lit(latest).cast("timestamp"))
-    resolved = dedup_events(fresh)
-    known = keys_present_in(clean, resolved, "event_id")
-    wh.append("clean_click_events",
-              resolved.join(known, "event_id", "left_anti").repartition("event_id"))
-    return wh.read("clean_click_events")
+    return wh.replace("clean_click_events", dedup_events(wh.read("click_facts")))

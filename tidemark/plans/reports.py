@@ -31,12 +31,8 @@ def _customers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _deduped(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per event id: the stored clean table when the folder has one
-    (kept by the clean event job), otherwise the fact de-duplicated here."""
-    tables = stored_tables(spark, tables_dir)
-    if tables.exists("clean_click_events"):
-        return tables.read("clean_click_events")
-    return ev.dedup_events(tables.read("click_facts"))
+    """One row per event id, always from the current fact."""
+    return ev.dedup_events(_facts(spark, tables_dir))
 
 
 def _sessions(spark: SparkSession, tables_dir: str) -> DataFrame:

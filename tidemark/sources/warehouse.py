@@ -1,9 +1,9 @@
 """Named Parquet tables under one root folder.
 
-Replacing a table writes the new content to a staging folder first and then
-swaps folders with two renames, so a failed or stopped job leaves the previous
-content in place and readers never see a half-written table. The replaced
-folder is moved aside under ``_retired/`` rather than deleted.
+Replacing a table writes the new content to a staging folder first. One rename to
+``_next/`` then makes it the table's next content, and two more put it in place. A job stopped
+before the first rename leaves the old content; after it, whoever opens the table next
+finishes the swap. The replaced folder is moved aside under ``_retired/`` rather than deleted.
 
 Appends go through Spark's own file commit. Callers that need an append to be
 all-or-nothing per key (the click fact) hash-partition the new rows by that key
@@ -44,12 +44,21 @@ def _rename(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not move {src} to {dst}")
 
 
+def finish_replacing(spark: SparkSession, parent: str) -> None:
+    """Put in place what an earlier replacement under ``parent`` left in ``_next``."""
+    fs, ready = _hadoop_path(spark, f"{parent}/_next")
+    for entry in fs.listStatus(ready) if fs.exists(ready) else []:
+        name = entry.getPath().getName()
+        if path_exists(spark, f"{parent}/{name}"):
+            _rename(spark, f"{parent}/{name}", f"{parent}/_retired/{name}-{uuid.uuid4().hex}")
+        _rename(spark, f"{parent}/_next/{name}", f"{parent}/{name}")
+
+
 def replace_folder(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write ``df`` as the Parquet folder ``path``, replacing it as one step.
 
-    The rows go to a sibling staging folder first; an existing folder is moved
-    aside under ``_retired`` (not deleted) before the staging folder takes its
-    name.
+    The rows go to a sibling staging folder first. Its move to ``_next`` is the step that
+    replaces the table; see :func:`finish_replacing`.
     """
     spark = df.sparkSession
     parent, name = path.rstrip("/").rsplit("/", 1)
@@ -58,9 +67,9 @@ def replace_folder(df: DataFrame, path: str, partition_by: list[str] | None = No
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(staging)
-    if path_exists(spark, path):
-        _rename(spark, path, f"{parent}/_retired/{name}-{uuid.uuid4().hex}")
-    _rename(spark, staging, path)
+    finish_replacing(spark, parent)
+    _rename(spark, staging, f"{parent}/_next/{name}")
+    finish_replacing(spark, parent)
 
 
 class Warehouse:
@@ -77,8 +86,14 @@ class Warehouse:
     def seed_path(self, name: str) -> str | None:
         return f"{self.seed}/{name}.parquet" if self.seed else None
 
+    def _stored(self, name: str) -> bool:
+        """Whether the table is under the root, after finishing what a stopped job left."""
+        finish_replacing(self.spark, self.root)
+        finish_replacing(self.spark, self.path(name))
+        return path_exists(self.spark, self.path(name))
+
     def exists(self, name: str) -> bool:
-        if path_exists(self.spark, self.path(name)):
+        if self._stored(name):
             return True
         seed = self.seed_path(name)
         return bool(seed) and path_exists(self.spark, seed)
@@ -89,16 +104,14 @@ class Warehouse:
         return reader.schema(schema) if schema is not None else reader
 
     def read(self, name: str) -> DataFrame:
-        """Current content of a table; an absent table reads as empty."""
+        """Current content of a table; a table that doesn't exist is an error."""
         schema = TABLES.get(name)
-        if path_exists(self.spark, self.path(name)):
+        if self._stored(name):
             df = self._reader(name).parquet(self.path(name))
         elif self.seed and path_exists(self.spark, self.seed_path(name)):
             df = self._reader(name).parquet(self.seed_path(name))
-        elif schema is not None:
-            return self.spark.createDataFrame([], schema)
         else:
-            raise FileNotFoundError(name)
+            raise FileNotFoundError(f"no table {name} in {self.root}" + f" or {self.seed}" * bool(self.seed))
         return df.select(*schema.fieldNames()) if schema is not None else df
 
     def create_if_absent(self, name: str) -> None:
@@ -123,8 +136,9 @@ class Warehouse:
 
     def materialize(self, name: str, partition_by: list[str] | None = None) -> None:
         """Copy a seeded table under the root so that it can be appended to."""
-        if not path_exists(self.spark, self.path(name)):
-            self.replace(name, self.read(name), partition_by=partition_by)
+        if not self._stored(name):
+            stored = self.read(name) if self.exists(name) else self.spark.createDataFrame([], TABLES[name])
+            self.replace(name, stored, partition_by=partition_by)
 
     def append(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
         self.materialize(name, partition_by)
