@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.text import page_path
 from tidemark.operators.joins import broadcast_if_small
-from tidemark.session import shared_dir
+from tidemark.session import shared_dir, stored
 
 
 def _checkpointed(df: DataFrame) -> DataFrame:
@@ -37,7 +37,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     first, second = links.columns
     links = (links.select(F.greatest(first, second).alias("u"), F.least(first, second).alias("v"))
              .where(F.col("u") != F.col("v")).distinct())
-    links, before = _checkpointed(links), None
+    links, before = stored(links, "component-links"), None
     while True:
         state = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if state == before:
@@ -53,7 +53,7 @@ def connected_components(links: DataFrame) -> DataFrame:
                  .select(F.explode(F.array(F.struct("u", F.col("m").alias("v")),
                                            F.struct(F.col("v").alias("u"), F.col("m").alias("v")))).alias("x"))
                  .select("x.u", "x.v").where(F.col("u") != F.col("v")).distinct())
-        links = _checkpointed(links)
+        links = stored(links, "component-links")
 
 
 # -- identity resolution ----------------------------------------------------
