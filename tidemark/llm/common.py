@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tidemark.session import new_work_dir
+from tidemark.session import stored
+
+__all__ = ["GAP_CHARS", "NOT_GAP", "stored", "words"]
 
 # A word is a run of characters other than the space and U+0009 to U+000D.
 GAP_CHARS = " \t\n\x0b\f\r"
@@ -17,14 +19,3 @@ def words(text: Column) -> Column:
     """Array of the words of a text; empty for NULL and for texts without a word."""
     trimmed = F.btrim(F.coalesce(text, F.lit("")), F.lit(GAP_CHARS))
     return F.array_remove(F.split(trimmed, GAP), "")
-
-
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """Write a table into the cluster's shared work folder and read it back.
-
-    Cuts the lineage, so lost executors cost no recomputation, and gives the
-    planner exact sizes.
-    """
-    path = new_work_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -54,8 +54,8 @@ def plan_patterns(histogram: dict[int, int], capacity: int, step: float = 0.5, r
 
     Multiplicative weights solve the configuration linear program, "cover every length
     with the fewest patterns": each round takes the dearest pattern as often as ``step`` of its
-    scarcest length allows, and the price of a length, at first its share of a sequence, falls
-    by ``rate`` as it gets covered. Rounding down keeps the patterns that fill a sequence
+    scarcest length allows, and the price of a length, at first just above its share of a sequence
+    so that long pieces go first, falls by ``rate`` as it gets covered. Rounding down keeps the patterns that fill a sequence
     to the last token; best fit places the remaining pieces. Work and memory depend on
     ``capacity``, not on the number of pieces.
     """
@@ -65,7 +65,7 @@ def plan_patterns(histogram: dict[int, int], capacity: int, step: float = 0.5, r
     cover = np.zeros(len(lengths))
     plan: list[Pattern] = []
     for _ in range(len(lengths) // 2):
-        pattern = best_pattern(lengths, lengths * np.exp(-rate * cover), count, capacity)
+        pattern = best_pattern(lengths, lengths ** 1.01 * np.exp(-rate * cover), count, capacity)
         at = np.searchsorted(lengths, list(pattern))
         copies = np.array(list(pattern.values()), np.int64)
         amount = step * (count[at] / copies).min()

@@ -78,7 +78,7 @@ def document_statistics(docs: DataFrame) -> DataFrame:
     no_caps = F.regexp_replace("marks", "\\p{Lu}+", "")
     rows = rows.select("*", no_caps.alias("no_caps"),
                        F.expr("filter(w, x -> array_contains(common, x))").alias("found"),
-                       F.expr(f"filter(split(text, '\n'), x -> x rlike '{NOT_GAP}')").alias("lines"))
+                       F.filter(F.split("text", "\n"), lambda x: x.rlike(NOT_GAP)).alias("lines"))
     length = F.length
     gaps = length("no_caps") - length(F.translate("no_caps", GAP_CHARS, ""))
     digits = F.regexp_count("no_caps", F.lit("[0-9]"))
