@@ -75,14 +75,16 @@ def part_keys(grams: np.ndarray, percent: int) -> np.ndarray:
 
     Sizes are grouped in steps of a quarter. For a pair whose larger set has at most ``top``
     n-grams, the sets differ in at most ``apart``; with ``apart + spare`` parts at least ``spare``
-    parts agree. If all of those are empty, both sets have the same ``spare`` empty parts, so each
-    such choice of empty parts is a key as well; few sets have that many. Sets use the parts of each group in which a partner may lie.
+    parts agree. ``spare`` is so far above the usual number of empty parts that one of these holds
+    n-grams, unless both sets have ``spare`` empty parts in common. The few sets with that many get a
+    key for every choice of ``together`` of them. Sets use the parts of each group in which a partner may lie.
     """
     size, keys, top, floor = len(grams), [], 4, 0
     while size and 100 * size >= percent * (floor + 1):
         if size <= top:
             apart = 2 * top * (100 - percent) // (100 + percent)
-            spare = 2 if apart < 10 else 3
+            together, smallest = 2 if apart < 10 else 3, percent * (floor + 1) / 100
+            spare = together + int(3 * (apart + 1) * np.exp(-smallest / (apart + 1)))
             parts = apart + spare
             part = (grams % np.uint64(parts)).astype(np.int64)
             order = np.argsort(part, kind="stable")
@@ -92,8 +94,8 @@ def part_keys(grams: np.ndarray, percent: int) -> np.ndarray:
             keys.append(_mix(sums + _mix((filled + (top << 24)).astype(np.uint64))))
             if parts - len(filled) >= spare:
                 empty = np.setdiff1d(np.arange(parts), filled)
-                chosen = np.array(list(combinations(empty.tolist(), spare)), np.uint64)
-                keys.append(_mix(_mix(chosen + np.uint64(top << 24)) @ _mix(np.arange(1, spare + 1, dtype=np.uint64))))
+                chosen = np.array(list(combinations(empty.tolist(), together)), np.uint64)
+                keys.append(_mix(_mix(chosen + np.uint64(top << 24)) @ _mix(np.arange(1, together + 1, dtype=np.uint64))))
         floor, top = top, top + max(1, top // 4)
     return np.concatenate(keys) if keys else np.empty(0, np.uint64)
 
