@@ -91,7 +91,7 @@ def parse_customer_csv(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
               .when(~date_ok, F.lit("signup_date")))
     checked = typed.withColumn("reason", reason)
     valid = checked.where(F.col("reason").isNull()).select(
-        F.expr("cast(trim(customer_id) AS bigint)").alias("customer_id"),
+        F.expr("try_cast(trim(customer_id) AS bigint)").alias("customer_id"),
         "first_name", "last_name", "email", "region",
         parse_date_text(F.col("signup_date")).alias("signup_date"))
     rejects = checked.where(F.col("reason").isNotNull()).select(
