@@ -204,7 +204,7 @@ def test_clean_events_extend_by_load(spark, scratch):
     assert table_rows(extended) == table_rows(full)
 
 
-def test_reports_read_a_stored_clean_table(spark, scratch):
+def test_reports_ignore_an_outdated_clean_table(spark, scratch):
     source = data_dir("sf0.001")
     folder = os.path.join(scratch, "tables")
     os.makedirs(folder)
@@ -212,6 +212,5 @@ def test_reports_read_a_stored_clean_table(spark, scratch):
         os.symlink(os.path.join(source, name), os.path.join(folder, name))
     before = table_rows(reports.daily_active_users(spark, folder))
     wh = Warehouse(spark, folder, seed=folder)
-    clean = load.refresh_clean_events(wh)
-    assert clean.count() == dedup_events(wh.read("click_facts")).count()
+    wh.replace("clean_click_events", wh.read("click_facts").limit(1))
     assert table_rows(reports.daily_active_users(spark, folder)) == before
