@@ -8,6 +8,7 @@ was encoded once need not be encoded again.
 from __future__ import annotations
 
 import json
+import os
 import re
 from collections.abc import Callable, Iterator
 
@@ -19,6 +20,38 @@ from pyspark.sql import functions as F
 MAX_KEPT_WORDS = 400_000
 
 
+# How byte-level tokenizers split a text before they merge bytes.
+BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+LONGEST_SHORT_TEXT = 400
+
+
+def _short_text_encoder(parts: dict, encode: Callable[[list[str]], list]) -> Callable[[list[str]], list]:
+    """An encoder with the same ids as ``encode`` that takes a third of its time for single words.
+
+    If a vocabulary numbers its tokens in the order of their merges, the ids alone say what to merge
+    next. Other vocabularies, long texts and texts with special strings are left to ``encode``.
+    """
+    model, added = parts["model"], [t["content"] for t in parts["added_tokens"]]
+    vocabulary = {token: i for token, i in model["vocab"].items() if token not in added}
+    merged = [vocabulary.get("".join(pair)) for pair in model.get("merges", [])]
+    if (model["type"] != "BPE" or merged != list(range(256, 256 + len(merged))) or len(vocabulary) != 256 + len(merged)
+            or any(model.get(x) for x in ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges"))):
+        return encode
+    import tiktoken
+
+    # Byte-level vocabularies write unprintable bytes as the characters from U+0100 on.
+    shown = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
+    byte_of = {chr(b): b for b in shown} | {
+        chr(256 + k): b for k, b in enumerate(b for b in range(256) if b not in shown)}
+    ranks = {bytes(map(byte_of.__getitem__, token)): i for token, i in vocabulary.items()}
+    short = tiktoken.Encoding("words", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+    def encode_short(texts: list[str]) -> list:
+        return [encode([t])[0] if len(t) > LONGEST_SHORT_TEXT or any(a in t for a in added) else short.encode_ordinary(t)
+                for t in texts]
+    return encode_short
+
+
 class WordTokenizer:
     """Encodes with a ``.json`` file of the ``tokenizers`` library or a sentencepiece ``.model``.
 
@@ -42,10 +75,12 @@ class WordTokenizer:
             divisible = not inner and model.encode("a b", out_type=str) == [
                 *model.encode("a", out_type=str), *model.encode("b", out_type=str)]
         else:
+            # A task has one core; threads of the library would only compete for it.
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             from tokenizers import Tokenizer
 
             tokenizer = Tokenizer.from_file(path)
-            self.encode = lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+            encode = lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
             self.joint, self.after = " ", {}
             # A space after white space and before more of it belongs to that run, not to a word.
             odd, cut = re.compile(r"\s (?!\S)|^ (?!\S)"), r"(?<=\S) (?=\S)"
@@ -54,6 +89,7 @@ class WordTokenizer:
             divisible = (parts["normalizer"] is None and before.get("type") == "ByteLevel"
                          and before.get("use_regex") and not before.get("add_prefix_space")
                          and not any(" " in t["content"] or t["lstrip"] or t["rstrip"] for t in parts["added_tokens"]))
+            self.encode = _short_text_encoder(parts, encode) if divisible else encode
         cut_at = re.compile(cut)
         self.split = ((lambda text: cut_at.split(text) if odd.search(text) else text.split(" "))
                       if divisible else (lambda text: [text]))
