@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.common import stored
-from tidemark.llm.tokens import WordTokenizer, by_bytes
+from tidemark.llm.tokens import by_bytes, word_tokenizer
 
 Pattern = tuple[int, dict[int, int]]  # number of sequences, copies of each length in one
 
@@ -101,6 +101,11 @@ def _best_fit(left: dict[int, int], capacity: int) -> list[Pattern]:
     return [(times, dict(contents)) for kept in open_by_room.values() for contents, times in kept.items()]
 
 
+def id_bytes(ids: list[int]) -> bytes:
+    """Token ids as little-endian 32-bit integers."""
+    return np.array(ids, "<u4").tobytes()
+
+
 def cut_documents(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 0) -> DataFrame:
     """Encode every text, end it with ``end_id`` and cut what is longer than ``capacity``.
 
@@ -108,7 +113,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, capacity: int, end_id: int =
     ``doc_id, piece, start, length, ids_crc32`` (of the ids as little-endian 32-bit integers).
     """
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = WordTokenizer(tokenizer, lambda ids: np.array(ids, "<u4").tobytes())
+        model = word_tokenizer(tokenizer, id_bytes)
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             texts = (words for part in by_bytes(batch["text"]) for words in model.kept(part))

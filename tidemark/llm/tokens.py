@@ -11,6 +11,7 @@ import json
 import os
 import re
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -113,6 +114,12 @@ class WordTokenizer:
             known.update(zip(new, map(self.keep, self.encode([prefix + w for w in new])), strict=True))
 
 
+@cache
+def word_tokenizer(path: str, keep: Callable[[list[int]], object]) -> WordTokenizer:
+    """One tokenizer for all tasks that a Python worker runs, with the words they have met."""
+    return WordTokenizer(path, keep)
+
+
 def by_bytes(texts: pa.Array, most: int = 4_000_000) -> Iterator[list[str]]:
     """The texts of an Arrow column in lists of about ``most`` bytes (NULL as empty)."""
     batch, size = [], 0
@@ -135,7 +142,7 @@ def count_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
     per input row: ``doc_id, n_bytes`` (UTF-8) ``, n_tokens``.
     """
     def lengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = WordTokenizer(tokenizer, len)
+        model = word_tokenizer(tokenizer, len)
         for batch in batches:
             counts = [sum(n) for texts in by_bytes(batch["text"]) for n in model.kept(texts)]
             yield pa.RecordBatch.from_arrays(
