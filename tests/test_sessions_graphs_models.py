@@ -70,8 +70,8 @@ def test_sessions_match_a_sequential_walk(spark, bucket_unit):
 def test_exact_rank_matches_sql_rank(spark):
     values = [(i, v) for i, v in enumerate([5, 3, 3, 9, 1, 5, 5, 0, 9, 2] * 30)]
     df = spark.createDataFrame(values, "id long, v long")
-    ranked = {r.id: r.rank for r in ev.exact_rank(df, "v", buckets=4).collect()}
-    desc = {r.id: r.rank for r in ev.exact_rank(df, "v", descending=True, out="rank", buckets=3).collect()}
+    ranked = {r.id: r.rank for r in ev.exact_rank(df, "v").collect()}
+    desc = {r.id: r.rank for r in ev.exact_rank(df, "v", descending=True, out="rank").collect()}
     for i, v in values:
         assert ranked[i] == 1 + sum(1 for _, w in values if w < v)
         assert desc[i] == 1 + sum(1 for _, w in values if w > v)

@@ -27,11 +27,6 @@ def clean_region(c: Column | str = "region") -> Column:
     return F.when(cap.isin(*REGIONS), cap).otherwise(F.lit(UNKNOWN_REGION))
 
 
-def key_text(c: Column | str = "user_id") -> Column:
-    """A numeric key as its decimal text, the form customer ids are stored in."""
-    return _col(c).cast("string")
-
-
 def page_path(c: Column | str = "page_url") -> Column:
     """The URL up to, not including, the first '?' or '#'."""
     return F.regexp_extract(_col(c), r"^[^?#]*", 0)

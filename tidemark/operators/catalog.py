@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators.joins import broadcast_if_small
-
 DEFINITION_FIELDS = ["feature_name", "description", "data_type", "source_table",
                      "transformation_summary", "update_frequency", "quality_metrics"]
 CATALOG_COLUMNS = ["feature_id", *DEFINITION_FIELDS, "created_at", "last_updated_at"]
@@ -62,12 +60,11 @@ def upsert_catalog(catalog: DataFrame, new_definitions: DataFrame, run_ts: Colum
 def attach_feature_ids(rows: DataFrame, catalog: DataFrame) -> DataFrame:
     """Fill ``feature_id`` from the catalog row with exactly the same name.
 
-    Rows that already carry an id keep it; unknown names stay NULL. The
-    catalog holds one row per feature, so it is broadcast after a size check.
+    Rows that already carry an id keep it; unknown names stay NULL.
     """
     ids = (catalog.where(F.col("feature_id").isNotNull())
            .groupBy("feature_name").agg(F.min("feature_id").alias("__catalog_id")))
-    joined = rows.join(broadcast_if_small(ids), "feature_name", "left")
+    joined = rows.join(ids, "feature_name", "left")
     existing = F.col("feature_id") if "feature_id" in rows.columns else F.lit(None).cast("bigint")
     return joined.withColumn("feature_id", F.coalesce(existing, F.col("__catalog_id"))) \
         .drop("__catalog_id")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.text import clean_event_type
 from tidemark.functions.time import elapsed_seconds
+from tidemark.session import stored
 
 SESSION_GAP_SECONDS = 30 * 60
 BUCKET_UNIT = "hour"
@@ -118,24 +119,20 @@ def sessions_from_events(tagged: DataFrame) -> DataFrame:
                     "landing_url", "purchases"))
 
 
-def exact_rank(df: DataFrame, value: str, descending: bool = False, out: str = "rank",
-               buckets: int = 64) -> DataFrame:
+def exact_rank(df: DataFrame, value: str, descending: bool = False, out: str = "rank") -> DataFrame:
     """Add ``out`` = 1 + number of rows whose ``value`` is strictly smaller
     (strictly larger when ``descending``): SQL ``rank()`` over the whole table.
 
     Distributed: rows collapse to one per distinct value with its count (a
-    value shared by many rows is one row), distinct values are cut into
-    ``buckets`` ranges at approximate quantiles, running counts are computed
-    inside each range, and range offsets come from a table of ``buckets`` rows.
+    value shared by many rows is one row), Spark cuts the distinct values into as
+    many ranges as it shuffles partitions, running counts are computed inside
+    each range, and range offsets come from a table with one row per range.
     ``value`` must not be NULL.
     """
     key = F.col(value) if not descending else -F.col(value)
     counts = df.groupBy(key.alias("__v")).agg(F.count(F.lit(1)).alias("__n"))
-    probs = [i / buckets for i in range(1, buckets)]
-    bounds = sorted(set(counts.approxQuantile("__v", probs, 0.001)))
-    edges = F.array(*[F.lit(float(b)) for b in bounds]) if bounds else F.array().cast("array<double>")
-    ranged = counts.withColumn(
-        "__part", F.size(F.filter(edges, lambda b: b < F.col("__v").cast("double"))))
+    # Stored, because a range keeps its number only as long as nothing runs again.
+    ranged = stored(counts.repartitionByRange("__v").withColumn("__part", F.spark_partition_id()), "rank-ranges")
     w_in = (Window.partitionBy("__part").orderBy("__v")
             .rowsBetween(Window.unboundedPreceding, -1))
     local = ranged.withColumn("__before", F.coalesce(F.sum("__n").over(w_in), F.lit(0)))

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import page_path
-from tidemark.operators.joins import broadcast_if_small
 from tidemark.session import shared_dir, stored
 
 
@@ -107,8 +106,7 @@ def page_rank(transitions: DataFrame, damping: float = 0.85, tolerance: float =
     ranks = _checkpointed(nodes.select("page", "has_out", F.lit(1.0 / n).alias("score")))
     dangling = ranks.where(~F.col("has_out")).agg(F.sum("score")).first()[0] or 0.0
     for _ in range(max_iterations):
-        contrib = (norm.join(broadcast_if_small(ranks.select(F.col("page").alias("src"), "score")),
-                             "src")
+        contrib = (norm.join(ranks.select(F.col("page").alias("src"), "score"), "src")
                    .groupBy(F.col("dst").alias("page"))
                    .agg(F.sum(F.col("score") * F.col("share")).alias("__in")))
         base = (1.0 - damping) / n + damping * dangling / n

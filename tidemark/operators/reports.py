@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.text import clean_event_type, clean_region, page_path, url_param, url_path
 from tidemark.functions.time import MICROS_PER_DAY, elapsed_days, elapsed_hours, utc_midnight
 from tidemark.operators.events import exact_rank, first_of
-from tidemark.session import shared_dir
+from tidemark.session import shared_dir, stored
 
 PURCHASE, PAGE_VIEW, ADD_TO_CART, CHECKOUT = "purchase", "page_view", "add_to_cart", "checkout_start"
 
@@ -206,13 +206,30 @@ def heavy_pages(deduped: DataFrame, min_share: float = 0.01) -> DataFrame:
 
 
 def page_dwell_time(deduped: DataFrame) -> DataFrame:
+    """Events, mean, exact lower median and maximum of the durations on each page.
+
+    Durations are counted by value, then by the whole part of their square root. The median's
+    part is found among a page's parts and the median among that part's values, so no task holds
+    more than about the square root of a page's distinct durations.
+    """
     scoped = deduped.where(F.col("page_url").isNotNull() & (F.col("duration_ms") >= 0))
-    return (scoped.groupBy(page_path("page_url").alias("page"))
-            .agg(F.count(F.lit(1)).alias("events"),
-                 F.avg("duration_ms").alias("avg_duration_ms"),
-                 F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY duration_ms)").cast("bigint")
-                 .alias("median_duration_ms"),
-                 F.max("duration_ms").alias("max_duration_ms")))
+    counts = stored(scoped.groupBy(page_path("page_url").alias("page"), "duration_ms")
+                    .agg(F.count(F.lit(1)).alias("n"))
+                    .withColumn("part", F.floor(F.sqrt("duration_ms"))), "page-durations")
+    pages = counts.groupBy("page").agg(
+        F.sum("n").alias("events"), F.sum(F.col("n") * F.col("duration_ms").cast("double")).alias("__total"),
+        F.max("duration_ms").alias("max_duration_ms"))
+    before = Window.partitionBy("page").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = counts.groupBy("page", "part").agg(F.sum("n").alias("n"))
+    parts = parts.withColumn("before", F.coalesce(F.sum("n").over(before), F.lit(0))).join(pages, "page")
+    middle = F.floor((F.col("events") + 1) / 2)
+    parts = parts.where((F.col("before") < middle) & (middle <= F.col("before") + F.col("n"))).drop("n")
+    upto = Window.partitionBy("page").orderBy("duration_ms").rowsBetween(Window.unboundedPreceding, 0)
+    values = counts.join(parts, ["page", "part"]).withColumn("upto", F.col("before") + F.sum("n").over(upto))
+    return (values.where(F.col("upto") >= middle)
+            .groupBy("page", "events", (F.col("__total") / F.col("events")).alias("avg_duration_ms"), "max_duration_ms")
+            .agg(F.min("duration_ms").alias("median_duration_ms"))
+            .select("page", "events", "avg_duration_ms", "median_duration_ms", "max_duration_ms"))
 
 
 def duration_quantiles(deduped: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -251,7 +268,8 @@ def product_views_by_category(deduped: DataFrame) -> DataFrame:
 def search_terms_top(deduped: DataFrame, top: int = 20) -> DataFrame:
     search_path = F.regexp_extract(F.col("page_url"), r"^[^?]*", 0)
     raw = url_param(F.col("page_url"), "q")
-    term = F.lower(F.trim(F.try_url_decode(raw)))
+    # A term with a stray percent sign isn't encoded; it counts as it stands.
+    term = F.lower(F.trim(F.coalesce(F.try_url_decode(raw), raw)))
     searches = (deduped.where(F.col("event_time").isNotNull() & F.col("page_url").isNotNull()
                               & search_path.endswith("/search"))
                 .select("user_id", F.trunc("event_time", "month").alias("search_month"),
@@ -445,8 +463,7 @@ def engagement_rfm(deduped: DataFrame, as_of: dt.date, lookback_days: int = 90)
 
 def signup_cohort_retention(customers: DataFrame, deduped: DataFrame) -> DataFrame:
     cohorts = (customers.where(F.col("signup_date").isNotNull()).groupBy("customer_id")
-               .agg(F.trunc(F.min("signup_date"), "month").alias("cohort_month"),
-                    F.min("signup_date").alias("__signup")))
+               .agg(F.trunc(F.min("signup_date"), "month").alias("cohort_month")))
     sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
     active = (deduped.where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
               .select(F.col("user_id").cast("string").alias("customer_id"),

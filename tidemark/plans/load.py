@@ -30,6 +30,7 @@ from tidemark.operators import ingest, merge, quality
 from tidemark.operators.events import dedup_events
 from tidemark.plans.clock import to_instant
 from tidemark.schemas import RUN_LOG
+from tidemark.sources.landing import read_lines
 from tidemark.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -97,12 +98,16 @@ def _counted_replace(wh: Warehouse, name: str, df: DataFrame) -> int:
     return wh.replace(name, df).count()
 
 
-def load_customers(wh: Warehouse, audit: Audit) -> int:
-    """Parse all landed customer CSV into ``raw_customers``; returns its row count."""
+def load_customers(wh: Warehouse, audit: Audit, folder: str | None = None) -> int:
+    """Parse all landed customer CSV into ``raw_customers``; returns its row count.
+
+    Reads the files under ``folder``, or the line table ``signup_csv`` without one.
+    """
     audit.log("INFO", LOAD_CSV, "Starting CSV data load")
     try:
         wh.create_if_absent("raw_customers")
-        valid, rejects = ingest.parse_customer_csv(wh.read("signup_csv"))
+        valid, rejects = ingest.parse_customer_csv(
+            read_lines(wh.spark, folder, "*.csv") if folder else wh.read("signup_csv"))
         wh.replace("customer_rejects", rejects)
         rows = _counted_replace(wh, "raw_customers", valid)
     except Exception as exc:
@@ -112,12 +117,15 @@ def load_customers(wh: Warehouse, audit: Audit) -> int:
     return rows
 
 
-def load_clickstream(wh: Warehouse, audit: Audit) -> int:
-    """Parse all landed clickstream JSON into ``raw_clickstream``; returns its row count."""
+def load_clickstream(wh: Warehouse, audit: Audit, folder: str | None = None) -> int:
+    """Parse all landed clickstream JSON into ``raw_clickstream``; returns its row count.
+
+    Reads the files under ``folder``, or the line table ``click_json`` without one.
+    """
     audit.log("INFO", LOAD_JSON, "Starting JSON data load")
     try:
         wh.create_if_absent("raw_clickstream")
-        checked = ingest.check_click_json(wh.read("click_json"))
+        checked = ingest.check_click_json(read_lines(wh.spark, folder) if folder else wh.read("click_json"))
         # Parse once; both outputs read the written check result.
         staged = wh.replace("_checked_clickstream", checked)
         wh.replace("clickstream_rejects", ingest.rejected_click_records(staged))
@@ -153,11 +161,7 @@ def merge_dimension(wh: Warehouse, audit: Audit, run_ts: dt.datetime) -> DataFra
     try:
         wh.create_if_absent("customer_dim")
         source = merge.customer_source(wh.read("raw_customers"))
-        # Rows that this same run inserted before a stop and now inserts again are set
-        # aside, so they don't count as stored. All others stay.
-        again = source.select("customer_id").distinct().withColumn("created_at", F.lit(run_ts).cast("timestamp"))
-        dimension = wh.read("customer_dim").join(again, ["customer_id", "created_at"], "left_anti").select(
-            *wh.read("customer_dim").columns)
+        dimension = merge.without_own_inserts(wh.read("customer_dim"), source, F.lit(run_ts))
         merged = merge.upsert_dimension(dimension, source, F.lit(run_ts))
         result = wh.replace("customer_dim", merged)
     except Exception as exc:
@@ -188,17 +192,20 @@ def insert_facts(wh: Warehouse, audit: Audit, run_ts: dt.datetime) -> int:
 
 
 def star_schema_load(wh: Warehouse, run_ts: dt.datetime | str,
-                     stop_before: str | None = None) -> DataFrame:
+                     stop_before: str | None = None, customer_files: str | None = None,
+                     click_files: str | None = None) -> DataFrame:
     """Run the whole daily load; returns the audit rows it appended.
 
+    ``customer_files`` and ``click_files`` are the folders of landed CSV and JSON Lines files;
+    without them the lines come from the tables ``signup_csv`` and ``click_json``.
     ``stop_before`` names a step at which to stop with :class:`StopRequested`,
     to rehearse a restart.
     """
     run_ts = to_instant(run_ts)
     with Audit(wh) as audit:
         steps = [
-            (LOAD_CSV, lambda: load_customers(wh, audit)),
-            (LOAD_JSON, lambda: load_clickstream(wh, audit)),
+            (LOAD_CSV, lambda: load_customers(wh, audit, customer_files)),
+            (LOAD_JSON, lambda: load_clickstream(wh, audit, click_files)),
             ("dq_checks", lambda: check_customers(wh, run_ts)),
             (LOAD_DIM, lambda: merge_dimension(wh, audit, run_ts)),
             (LOAD_FACT, lambda: insert_facts(wh, audit, run_ts)),
@@ -216,7 +223,6 @@ def star_schema_load(wh: Warehouse, run_ts: dt.datetime | str,
     return audit.frame(wh.spark)
 
 
-
 def refresh_clean_events(wh: Warehouse) -> DataFrame:
     """Store ``clean_click_events``: the click fact with one row per event id.
 

@@ -253,8 +253,8 @@ def fact_partitioned_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The click fact rewritten partitioned by event date, sorted by event time."""
     wh = open_warehouse(spark, tables_dir, "fact-partitioned-write")
     facts = wh.read("click_facts").withColumn("event_date", F.to_date("event_time"))
-    # Rows of one day go to one writer and are sorted by time within it.
-    laid_out = facts.repartition("event_date")
+    # Ranges of time, so that a busy day has several writers; the id splits rows without a time.
+    laid_out = facts.repartitionByRange("event_date", "event_time", "event_id")
     return wh.replace("click_facts_by_day", laid_out, partition_by=["event_date"],
                       sort_by=["event_date", "event_time"])
 

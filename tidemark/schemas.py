@@ -62,9 +62,6 @@ DQ_LOG = _schema(
     ("check_name", StringType()), ("status", StringType()), ("result_value", LongType()),
     ("message", StringType()), ("run_time", TimestampType()))
 
-DQ_REPORT = _schema(("check_name", StringType()), ("status", StringType()),
-                    ("result_value", LongType()), ("message", StringType()))
-
 # Stored tables by name, with the schema a job creates them with when absent.
 TABLES = {
     "raw_customers": RAW_CUSTOMERS,
