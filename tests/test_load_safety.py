@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 
+from tests.helpers import data_dir
 from tidemark.operators import ingest
 from tidemark.operators.graph import connected_components
 from tidemark.plans import load
@@ -85,3 +86,20 @@ def test_a_long_chain_is_one_component(spark):
     links = spark.range(300).selectExpr("id AS a", "id + 1 AS b").union(spark.createDataFrame([(900, 901)], "a long, b long"))
     found = {r["node"]: r["component"] for r in connected_components(links).collect()}
     assert found == {**dict.fromkeys(range(301), 0), 900: 900, 901: 900}
+
+
+def test_an_error_while_checking_is_logged_and_stops_the_load(spark, scratch, monkeypatch):
+    wh = Warehouse(spark, scratch, seed=data_dir("sf0.001"))
+
+    def broken(raw):
+        raise ValueError("no checks today")
+
+    monkeypatch.setattr(load.quality, "customer_key_checks", broken)
+    history = wh.read("dq_log").count()
+    with pytest.raises(ValueError, match="no checks today"):
+        load.star_schema_load(wh, "2024-07-02T02:00:00Z")
+    assert wh.read("dq_log").count() == history + 1
+    row = wh.read("dq_log").where("run_time = '2024-07-02 02:00:00'").collect()
+    assert [(r.check_name, r.status) for r in row] == [("DQ Check Exception", "ERROR")]
+    last = wh.read("run_log").orderBy("log_id", ascending=False).first()
+    assert (last.log_level, last.step_name, last.error_details) == ("ERROR", "dq_checks", "no checks today")

@@ -193,16 +193,16 @@ def _auc(scores, labels):
     return (ranks[pos].sum() - n_pos * (n_pos + 1) / 2) / (n_pos * n_neg)
 
 
-def test_propensity_scores_rank_a_holdout(spark):
+@pytest.mark.parametrize("name, cutoff, label_users, score, least", [
+    ("churn_propensity", dt.date(2024, 5, 31), models.churn_labels, "churn_score", 0.65),
+    ("purchase_propensity", dt.date(2024, 6, 1), models.purchase_labels, "purchase_score", 0.6)])
+def test_propensity_scores_rank_users_the_model_never_saw(spark, name, cutoff, label_users, score, least):
     tables = data_dir("sf0.1")
-    deduped = reports.fact_event_dedup(spark, tables)
-    cutoff = dt.date(2024, 5, 31)
-    labels = {r.user_id: r.label for r in models.churn_labels(deduped, cutoff).collect()}
-    scores = {r.user_id: r.churn_score for r in reports.churn_propensity(spark, tables).collect()}
-    assert set(scores) == set(labels)
-    assert all(0.0 <= s <= 1.0 for s in scores.values())
-    rng = random.Random(1)
-    holdout = [u for u in sorted(labels) if rng.random() < 0.3]
-    y = np.array([labels[u] for u in holdout])
-    if min((y == 1).sum(), (y == 0).sum()) >= 50:
-        assert _auc(np.array([scores[u] for u in holdout]), y) >= 0.65
+    labels = label_users(reports.fact_event_dedup(spark, tables), cutoff)
+    scored = getattr(reports, name)(spark, tables).join(labels, "user_id", "full")
+    rows = scored.select("label", score, models.in_training(F.col("user_id")).alias("seen")).toPandas()
+    assert rows["label"].notna().all() and rows[score].between(0, 1).all()
+    unseen = rows[~rows["seen"]]
+    assert unseen["label"].value_counts().min() >= 20
+    found = _auc(unseen[score].to_numpy(), unseen["label"].to_numpy())
+    assert found >= least, found

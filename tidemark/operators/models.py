@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.text import clean_event_type
 from tidemark.functions.time import MICROS_PER_DAY, utc_midnight
+from tidemark.session import stored
 
 SEGMENT_FEATURES = ["log_events", "log_sessions", "log_purchases", "log_cart_adds",
                     "log_duration_s", "recency_days", "tenure_days", "active_days"]
@@ -65,6 +66,7 @@ def segment_customers(features: DataFrame, k: int = 5, seed: int = 7) -> DataFra
 
     Returns ``customer_id, segment`` plus the features used.
     """
+    features = stored(features, "segment-features")  # read by every fitting pass
     assembler = VectorAssembler(inputCols=SEGMENT_FEATURES, outputCol="__raw")
     scaler = StandardScaler(inputCol="__raw", outputCol="__features", withMean=True, withStd=True)
     kmeans = KMeans(k=k, seed=seed, featuresCol="__features", predictionCol="segment", maxIter=50)
@@ -114,17 +116,21 @@ def user_history_features(deduped: DataFrame, cutoff: dt.date, users: DataFrame)
     return users.join(per_user, "user_id", "left").na.fill(0.0, PROPENSITY_FEATURES)
 
 
-def fit_and_score(labelled: DataFrame, score_name: str, train_fraction: float = 0.7,
-                  seed: int = 11) -> DataFrame:
-    """Logistic regression on standardised features, trained on a fixed
-    ``train_fraction`` of users (chosen by a hash of user_id, so the split does
-    not depend on partitioning); every user is scored with P(label = 1).
+def in_training(user_id: Column, fraction: float = 0.7, seed: int = 11) -> Column:
+    """Whether a model may learn from a user: a hash of the id, whatever the partitioning."""
+    return F.pmod(F.xxhash64(user_id, F.lit(seed)), F.lit(1000)) < F.lit(int(fraction * 1000))
+
+
+def fit_and_score(labelled: DataFrame, score_name: str) -> DataFrame:
+    """Logistic regression on standardised features, trained on the users of
+    :func:`in_training`; every user is scored with P(label = 1).
 
     With a single label class in the training users there is nothing to learn,
     and every user gets that class's share as score.
     """
-    bucket = F.pmod(F.xxhash64(F.col("user_id"), F.lit(seed)), F.lit(1000))
-    train = labelled.where(bucket < F.lit(int(train_fraction * 1000)))
+    # One row per user, stored because every fitting pass reads it.
+    labelled = stored(labelled, "propensity-features")
+    train = labelled.where(in_training(F.col("user_id")))
     classes = train.agg(F.count_distinct("label").alias("k"), F.avg("label").alias("rate")).first()
     if (classes["k"] or 0) < 2:
         return labelled.select("user_id", F.lit(float(classes["rate"] or 0.0)).alias(score_name))
