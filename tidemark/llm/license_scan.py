@@ -1,7 +1,7 @@
 """Detection of licence notices by conditional compression.
 
 A sentence that repeats a known notice compresses to almost nothing when the notice is given as the
-dictionary. The size saved ranks the notices; a word-by-word comparison then confirms the winner.
+dictionary. A word-by-word comparison decides which of the notices that save anything is meant.
 """
 
 from __future__ import annotations
@@ -57,12 +57,12 @@ class NoticeMatcher:
         self.given = {name: zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(
             text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)) for name, text in notices.items()}
 
-    def match(self, block: str, tried: int = 3) -> tuple[str, int, list[str]] | None:
-        """The notice with the fewest differences among the ``tried`` that save most, if only free words differ."""
+    def match(self, block: str) -> tuple[str, int, list[str]] | None:
+        """The notice with the fewest differences, if only free words differ; of equal ones the one that saves most."""
         raw = block.encode()
         alone = len(self.plain.compress(raw))
         saved = sorted(((alone - len(c.compress(raw)), name) for name, c in self.given.items()), reverse=True)
-        compared = [(gain, name, differences(self.notices[name], block)) for gain, name in saved[:tried] if gain > 0]
+        compared = [(gain, name, differences(self.notices[name], block)) for gain, name in saved if gain > 0]
         found = [(len(changed), -gain, name, changed) for gain, name, changed in compared
                  if all(w[1:] in FREE_WORDS for w in changed)]
         if not found:
