@@ -1,44 +1,42 @@
-"""Detection of licence notices by conditional compression.
+"""Detection of licence notices by wording and conditional compression.
 
-A sentence that repeats a known notice compresses to almost nothing when the notice is given as the
-dictionary. A word-by-word comparison decides which of the notices that save anything is meant.
+A notice is found where a text has the words of a known one, however its lines are wrapped. Of several that
+fit, the longest counts; how much smaller the text gets with the notice as the dictionary decides between equals.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from difflib import SequenceMatcher
+from itertools import accumulate
 
 import pandas as pd
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Common one-sentence notices by SPDX identifier.
-NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "BSD-3-Clause": "Released under the BSD 3-Clause License.",
-    "CC-BY-4.0": "Licensed under CC BY 4.0.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
-    "GPL-2.0-only": "This work is licensed under the GNU General Public License, version 2.",
-    "GPL-3.0-only": "This work is licensed under the GNU General Public License, version 3.",
-    "LGPL-3.0-only": "This work is licensed under the GNU Lesser General Public License, version 3.",
-    "MIT": "Released under the MIT License.",
-    "MPL-2.0": "Licensed under the Mozilla Public License, Version 2.0.",
-}
+from tidemark.llm.license_notices import common_notices
+
 # Words that may differ between wordings of one notice; all others name the licence.
 FREE_WORDS = frozenset("a an and by is are be the this these that work works file files code software text document "
                        "project content available distributed licensed released published provided made under terms of "
                        "in license licence see for details".split())
-CANDIDATE = r"(?i)licen[sc]e|copyright|released under"
-SENTENCE_END = re.compile(r"(?<=[.!?])[ \t]+|\n+")
+CANDIDATE = r"(?i)licen[sc]e|copyright|released\s+under"
+PART_END = re.compile(r"(?<=[.!?])\s+|\n\s*")
+FIELD = "{}"
 
 
 def wording(text: str) -> list[str]:
-    """Words in lower case without the punctuation around them."""
-    return [w for w in (x.strip(".,;:()[]\"'*#").lower() for x in text.split()) if w]
+    """Words in lower case without the punctuation and comment marks around them."""
+    words = (x.strip(".,;:()[]{}<>\"'`*#/-\u201c\u201d\u2018\u2019").lower() for x in text.split())
+    return [w.replace("https://", "http://") for w in words if w]
+
+
+def naming(text: str) -> str:
+    """The words that name a licence, each with a space after it."""
+    return "".join(w + " " for w in wording(text) if w not in FREE_WORDS)
 
 
 def differences(notice: str, block: str) -> list[str]:
@@ -49,49 +47,86 @@ def differences(notice: str, block: str) -> list[str]:
 
 
 class NoticeMatcher:
-    """Finds the notice that explains a block of text best."""
+    """Finds known notices in texts."""
 
-    def __init__(self, notices: dict[str, str]):
-        self.notices = notices
+    def __init__(self, notices: dict[str, list[str]]):
         self.plain = zstandard.ZstdCompressor(level=3)
-        self.given = {name: zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(
-            text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)) for name, text in notices.items()}
-
-    def match(self, block: str) -> tuple[str, int, list[str]] | None:
-        """The notice with the fewest differences, if only free words differ; of equal ones the one that saves most."""
+        self.by_first: dict[str, list[tuple[re.Pattern, str, str]]] = {}
+        self.given: dict[str, zstandard.ZstdCompressor] = {}
+        for name, wordings in notices.items():
+            for notice in wordings:
+                fixed = [naming(x) for x in notice.split(FIELD)]
+                pattern = re.compile(r"(?:\S+ ){0,15}?".join(map(re.escape, fixed)))
+                self.by_first.setdefault(fixed[0].partition(" ")[0], []).append((pattern, name, notice))
+
+    def saved(self, notice: str, block: str) -> int:
+        """Bytes that the notice as dictionary saves when the block is compressed."""
+        if notice not in self.given:
+            self.given[notice] = zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(
+                notice.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT))
         raw = block.encode()
-        alone = len(self.plain.compress(raw))
-        saved = sorted(((alone - len(c.compress(raw)), name) for name, c in self.given.items()), reverse=True)
-        compared = [(gain, name, differences(self.notices[name], block)) for gain, name in saved if gain > 0]
-        found = [(len(changed), -gain, name, changed) for gain, name, changed in compared
-                 if all(w[1:] in FREE_WORDS for w in changed)]
-        if not found:
-            return None
-        _, gain, name, changed = min(found)
-        return name, -gain, changed
-
-
-def scan_licenses(docs: DataFrame, notices: dict[str, str] | None = None) -> DataFrame:
+        return len(self.plain.compress(raw)) - len(self.given[notice].compress(raw))
+
+    def find(self, text: str) -> Iterator[tuple[str, int, str, int, list[str]]]:
+        """Licence, start, block, bytes saved and differences of every notice, in order.
+
+        Notices begin and end with a sentence or a line. Lines of free words alone belong to the notice that they
+        are wrapped with.
+        """
+        parts, start = [], 0  # start, end, whether the next part is the rest of a wrapped sentence
+        for m in PART_END.finditer(text):
+            parts.append((start, m.start(), m[0].count("\n") == 1 and text[m.start() - 1:m.start()] not in (".", "!", "?")))
+            start = m.end()
+        parts.append((start, len(text), False))
+        names = [naming(text[a:b]) for a, b, _ in parts]
+        begins = [0, *accumulate(map(len, names))]
+        whole, ends = "".join(names), {begins[k + 1]: k for k, part in enumerate(names) if part}
+        k = 0
+        while k < len(parts):
+            found = []
+            if names[k]:
+                first = names[k].partition(" ")[0]
+                for pattern, name, notice in (*self.by_first.get(first, ()), *self.by_first.get("", ())):
+                    m = pattern.match(whole, begins[k])
+                    if m and notice.endswith(FIELD):
+                        found.append((bisect_left(begins, m.end()) - 1, name, notice))
+                    elif m and m.end() in ends:
+                        found.append((ends[m.end()], name, notice))
+            if found:
+                last = max(found)[0]
+                a, b = k, last
+                while a and parts[a - 1][2] and not names[a - 1] and wording(text[slice(*parts[a - 1][:2])]):
+                    a -= 1
+                while parts[b][2] and not names[b + 1] and wording(text[slice(*parts[b + 1][:2])]):
+                    b += 1
+                block = text[parts[a][0]:parts[b][1]]
+                if re.search(CANDIDATE, block):
+                    changed, gain, name = min(
+                        ((differences(notice, block), -self.saved(notice, block), name)
+                         for end, name, notice in found if end == last), key=lambda x: (len(x[0]), *x[1:]))
+                    yield name, parts[a][0], block, -gain, changed
+                    k = b
+            k += 1
+
+
+def scan_licenses(docs: DataFrame, notices: dict[str, list[str]] | None = None) -> DataFrame:
     """Every licence notice in every document.
 
-    ``docs`` needs ``doc_id, text``. Blocks are the sentences of the whole text that speak of licences or
-    copyright. A notice counts if the block differs from it in free words alone. NULL and empty
-    texts have none; repeated rows are scanned one by one.
+    ``docs`` needs ``doc_id, text``; ``notices`` has the wordings of each licence, by default those of
+    :func:`common_notices`. A notice counts if it differs from a known wording in free words and fields alone and
+    speaks of a licence or copyright. A full text that was changed is found by its title. NULL and
+    empty texts have none; repeated rows are scanned one by one.
 
     Returns one row per notice found: ``doc_id, license_id, start`` (characters before the block) ``, block,
     bytes_saved, differences``.
     """
+    notices = notices or common_notices()
+
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        matcher, candidate = NoticeMatcher(notices or NOTICES), re.compile(CANDIDATE)
+        matcher = NoticeMatcher(notices)
         for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                start = 0
-                for end, after in [*((m.start(), m.end()) for m in SENTENCE_END.finditer(text)), (len(text),) * 2]:
-                    block = text[start:end]
-                    if candidate.search(block) and (found := matcher.match(block)):
-                        rows.append((doc_id, found[0], start, block, *found[1:]))
-                    start = after
+            rows = [(doc_id, *found) for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True)
+                    for found in matcher.find(text)]
             yield pd.DataFrame(rows, columns=["doc_id", "license_id", "start", "block", "bytes_saved", "differences"])
 
     return docs.select("doc_id", "text").where(F.col("doc_id").isNotNull() & F.col("text").rlike(CANDIDATE)).mapInPandas(
