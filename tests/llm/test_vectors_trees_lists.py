@@ -51,6 +51,14 @@ def test_long_threads_keep_every_turn(spark):
     assert (found[6]["n_turns"], found[6]["loss_chars"]) == (1, 0)
 
 
+def test_rows_without_a_conversation_id_are_one_conversation(spark):
+    # Turns made up for the test.
+    rows = [(None, 0, "user", "a"), (None, 1, "assistant", "bc"), (None, 2, "user", "d"), (1, 0, "user", "e")]
+    found = {r["conv_id"]: (r["n_turns"], r["loss_chars"]) for r in conversation_digests(
+        spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()}
+    assert found == {None: (3, 2), 1: (1, 0)}
+
+
 def test_captures_meet_the_entries_of_their_time(spark):
     day = lambda m, d: dt.datetime(2024, m, d)
     changes = spark.createDataFrame([

@@ -56,11 +56,13 @@ def format_reply_trees(messages: DataFrame, branches: int = 1) -> DataFrame:
     mean score (NULL as 0), then length, then smallest last message. Turns read
     ``<turn ROLE>TEXT</turn>`` with a line end, with ``&``, ``<`` and ``>`` escaped in roles and
     texts; NULL roles and texts are empty. Messages whose ancestors form a loop are on no branch.
+    Messages with a NULL ``tree_id`` form one tree, as in a GROUP BY.
 
     Returns ``tree_id, leaf_id, branch`` (rank from 1) ``, formatted`` and ``loss_spans``: start (from 0)
     and length, in characters of ``formatted``, of each text of an assistant.
     """
-    messages = stored(messages.select("tree_id", "message_id", "parent_id", "role", "text",
+    # Within a struct, NULL equals NULL in joins too.
+    messages = stored(messages.select(F.struct("tree_id").alias("tree_id"), "message_id", "parent_id", "role", "text",
                                       F.coalesce(F.col("score").cast("double"), F.lit(0.0)).alias("score")), "messages")
     steps = ancestor_steps(messages)
     replied = messages.select("tree_id", F.col("parent_id").alias("message_id"))
@@ -86,7 +88,7 @@ def format_reply_trees(messages: DataFrame, branches: int = 1) -> DataFrame:
     turns = turns.select("tree_id", "leaf_id", "branch", F.struct(
         (-F.col("back")).alias("place"), whole.alias("turn"), span.alias("span")).alias("t"))
     return (turns.groupBy("tree_id", "leaf_id", "branch").agg(F.array_sort(F.collect_list("t")).alias("t"))
-            .select("tree_id", "leaf_id", "branch",
+            .select("tree_id.tree_id", "leaf_id", "branch",
                     F.array_join(F.transform("t", lambda x: x["turn"]), "").alias("formatted"),
                     F.filter(F.transform("t", lambda x: x["span"]), lambda x: x.isNotNull()).alias("loss_spans")))
 
@@ -95,6 +97,7 @@ def threads(conversations: DataFrame) -> DataFrame:
     """Plain conversations (``conv_id, turn, role, text``) as reply trees with one branch each.
 
     Every row answers the one before it; NULL turns come first, equal turns in order of role and text.
+    Rows with a NULL ``conv_id`` are one conversation.
     """
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     place = F.row_number().over(order).cast("long")
