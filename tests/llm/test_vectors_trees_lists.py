@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tidemark.llm.reply_trees import conversation_digests, format_reply_trees, read_turns
@@ -29,6 +30,20 @@ def test_search_finds_the_exact_neighbours(spark):
     assert nearest_vectors(table.limit(0), F.col("vec_id") % 10 == 0).count() == 0
 
 
+def test_repeated_vectors_take_one_place(spark):
+    rows = [(i, [float(i), 1.0]) for i in range(12)]
+    schema = "vec_id long, embedding array<float>"
+    once, twice = (sorted(nearest_vectors(spark.createDataFrame(r, schema), F.col("vec_id") < 3, k=6).collect())
+                   for r in (rows, [*rows, *rows, (1, [9.0, 9.0])]))
+    assert len(once) == 18 and once == twice
+
+
+def test_components_without_exact_scores_are_refused(spark):
+    table = spark.createDataFrame([(1, [1.0]), (2, [300_000.0])], "vec_id long, embedding array<float>")
+    with pytest.raises(Exception, match="beyond 262144.0 in vector 2"):
+        nearest_vectors(table, F.lit(True)).collect()
+
+
 def test_the_best_branch_of_a_tree_becomes_a_conversation(spark):
     # A made-up tree: 1 -> 2 -> 4 and 1 -> 3; messages 8 and 9 answer each other.
     rows = [(1, 1, None, "user", "a <turn> & </turn>\n", 1.0), (1, 2, 1, "assistant", "b &lt;", 0.0), (1, 3, 1, None, None, 5.0),

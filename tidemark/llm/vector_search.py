@@ -15,9 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.llm.common import stored
+
 BLOCK_ROWS = 32_768
 QUERY_ROWS = 128
-LARGEST = 2**24  # quantised components are held to this range, so sums stay exact
+LARGEST = 2**24  # quantised components are within this range, so sums stay exact
 
 
 def build_slices(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -85,16 +87,19 @@ def nearest_vectors(vectors: DataFrame, is_query, k: int = 20, scale: int = 64)
     ``vectors`` has ``vec_id, embedding``; ``is_query`` is a condition on its columns. Components count as
     floor(scale * x). Equal scores go to smaller ids. Vectors that are NULL, empty or hold NULL or
     non-finite components take no part; where lengths differ, missing components count as zero.
-    Repeated rows of one id are one vector. All vectors are indexed in blocks of about
+    Repeated rows of one id are one vector; if they differ, the first in order of components counts. A
+    component beyond LARGEST / scale is an error, because its scores could not be exact. All vectors are indexed in blocks of about
     BLOCK_ROWS, and every block meets every batch of queries.
 
     Returns ``query_id, rank, vec_id, score``.
     """
     sound = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
-    quantised = F.transform("embedding", lambda x: F.greatest(F.lit(-LARGEST), F.least(
-        F.lit(LARGEST), F.floor(F.lit(float(scale)) * x.cast("double")))).cast("int"))
+    beyond = F.raise_error(F.concat(F.lit(f"A component is beyond {LARGEST / scale} in vector "), F.col("vec_id").cast("string")))
+    quantised = F.transform("embedding", lambda x: F.when(F.abs(x.cast("double")) > LARGEST / scale, beyond.cast("int"))
+                            .otherwise(F.floor(F.lit(float(scale)) * x.cast("double")).cast("int")))
     rows = (vectors.where(F.col("vec_id").isNotNull() & (F.size("embedding") > 0) & F.coalesce(sound, F.lit(False)))
             .select(F.col("vec_id").cast("long").alias("vec_id"), quantised.alias("v"), is_query.alias("q")))
+    rows = stored(rows.groupBy("vec_id").agg(F.min("v").alias("v"), F.bool_or("q").alias("q")), "vectors")
     counts = rows.agg(F.count(F.lit(1)).alias("n"), F.count_if("q").alias("q")).first()
     blocks, batches = -(-counts["n"] // BLOCK_ROWS) or 1, -(-counts["q"] // QUERY_ROWS) or 1
 
@@ -106,7 +111,7 @@ def nearest_vectors(vectors: DataFrame, is_query, k: int = 20, scale: int = 64)
         return out
 
     def index(table: pa.Table) -> pa.Table:
-        found = table.to_pandas()["vec_id"].drop_duplicates().sort_values()
+        found = table.to_pandas()["vec_id"].sort_values()
         table = table.take(pa.array(found.index))
         low, slices = build_slices(matrix(table["v"]))
         return pa.table({"block": table["block"][:1], "ids": [found.to_numpy().tobytes()], "low": [low.tobytes()],
