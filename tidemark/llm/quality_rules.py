@@ -105,19 +105,21 @@ def _typical_shares(shares: str, bins: int) -> Column:
 
 def judge_documents(docs: DataFrame, min_words: int = 50, max_repeat_percent: int = 50,
                     max_char_distance: float = 0.18, max_common_distance: float = 0.22,
-                    min_chars_compared: int = 200, min_words_compared: int = 100) -> DataFrame:
+                    min_chars_compared: int = 200, min_words_compared: int = 100,
+                    min_reference_docs: int = 20) -> DataFrame:
     """Decide for every document whether it reads like ordinary prose of its language.
 
     ``docs`` needs ``doc_id, text, lang``. A document fails the base rules with fewer
     than ``min_words`` words or with more than ``max_repeat_percent`` percent of its
     words in repeated three-word windows. Otherwise it is rejected if either histogram
     is further from its language's reference than allowed. References are the median
-    shares over all documents of the language that pass the base rules.
+    shares over all documents of the language that pass the base rules. Characters are compared for every
+    document: without a language, or with one of fewer than ``min_reference_docs`` such documents, the nearest
+    of all references counts, among them one over all languages.
 
     Guards and odd rows: texts under ``min_chars_compared`` characters or
-    ``min_words_compared`` words are too short for the respective comparison; documents
-    with no language, or one without a word list, are judged by the base rules alone. A NULL or
-    empty text has zero words and fails. Repeated rows are judged one by one.
+    ``min_words_compared`` words are too short for the respective comparison; common words are
+    compared only for languages with a word list. A NULL or empty text has zero words and fails. Repeated rows are judged one by one.
 
     Returns one row per input row: the statistics, ``base_failed``,
     ``char_distance, common_distance`` and ``kept``.
@@ -127,15 +129,23 @@ def judge_documents(docs: DataFrame, min_words: int = 50, max_repeat_percent: in
         | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")))
     stats = stored(stats, "document-statistics")
     bins = len(next(iter(COMMON_WORDS.values()))) + 1
-    references = (stats.where(~F.col("base_failed") & F.col("common_counts").isNotNull())
+    references = (stats.where(~F.col("base_failed"))
                   .select(F.lower("lang").alias("__language"), _shares(F.col("char_counts")).alias("__c"),
                           _shares(F.col("common_counts")).alias("__w"))
-                  .groupBy("__language")
-                  .agg(_typical_shares("__c", 6).alias("__chars"), _typical_shares("__w", bins).alias("__common")))
-    # At most one row for each language in COMMON_WORDS.
-    judged = stats.join(F.broadcast(references), F.lower("lang") == F.col("__language"), "left")
-    char_distance = F.when(F.aggregate("char_counts", F.lit(0).cast("long"), lambda a, x: a + x)
-                           >= min_chars_compared, js_distance(_shares(F.col("char_counts")), F.col("__chars")))
+                  .rollup("__language")
+                  .agg(_typical_shares("__c", 6).alias("__chars"), _typical_shares("__w", bins).alias("__common"),
+                       F.count(F.lit(1)).alias("__docs"), (F.grouping("__language") == 1).alias("__all")))
+    usable = F.col("__docs") >= min_reference_docs
+    references = stored(references.where(F.col("__all") | F.col("__language").isNotNull() & (
+        usable | F.col("__language").isin(*COMMON_WORDS))), "language-references")
+    every = references.where(F.col("__all") | usable).agg(F.collect_list("__chars").alias("__every"))
+    own = references.where(~F.col("__all")).select("__language", F.when(usable, F.col("__chars")).alias("__chars"), "__common")
+    # One row for each language with enough documents, and one row with all of them.
+    judged = stats.join(F.broadcast(own), F.lower("lang") == F.col("__language"), "left").crossJoin(F.broadcast(every))
+    shares = _shares(F.col("char_counts"))
+    nearest = F.array_min(F.transform("__every", lambda r: js_distance(shares, r)))
+    char_distance = F.when(F.aggregate("char_counts", F.lit(0).cast("long"), lambda a, x: a + x) >= min_chars_compared,
+                           F.when(F.col("__chars").isNotNull(), js_distance(shares, F.col("__chars"))).otherwise(nearest))
     common_distance = F.when(F.col("n_words") >= min_words_compared,
                              js_distance(_shares(F.col("common_counts")), F.col("__common")))
     judged = judged.select("*", char_distance.alias("char_distance"), common_distance.alias("common_distance"))
