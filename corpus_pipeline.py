@@ -6,7 +6,7 @@ the shared work folder, so a lost executor or a stopped run costs one stage at m
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.common import stored
@@ -18,9 +18,20 @@ from tidemark.llm.quality_rules import judge_documents
 from tidemark.llm.queries import PACKING_TOKENIZER, held_out, tokenizer_file
 
 
+def row_key(docs: DataFrame) -> Column:
+    """A key that only copies of a whole row share, also for rows without an id."""
+    return F.xxhash64(*docs.columns)
+
+
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are too short, repeat themselves or don't read like their language."""
-    return docs.join(judge_documents(docs).where("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """Drop documents that are too short, repeat themselves or don't read like their language.
+
+    Documents without an id get their row key as one, so that later stages and readers can name them.
+    """
+    keyed = docs.withColumn("row_key", row_key(docs))
+    kept = judge_documents(keyed.withColumn("doc_id", F.col("row_key"))).where("kept").select(F.col("doc_id").alias("row_key"))
+    return (keyed.join(kept, "row_key", "left_semi").withColumn("doc_id", F.coalesce("doc_id", "row_key"))
+            .select(docs.columns))
 
 
 def apply_quality_ranking(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,16 +46,25 @@ def apply_quality_ranking(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of every group that shares 80% of its five-word shingles."""
-    first = similar_groups(docs).where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    """Keep the first document of every group that shares 80% of its five-word shingles, and one row of it."""
+    keyed = docs.withColumn("row_key", row_key(docs))
+    groups = similar_groups(keyed.withColumn("doc_id", F.col("row_key"))).select(F.col("doc_id").alias("row_key"), "component_id")
+    rank = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
+    first = (groups.join(keyed.select("row_key", "doc_id"), "row_key").groupBy("component_id")
+             .agg(F.min(rank)["row_key"].alias("row_key")).select("row_key"))
+    return keyed.join(first, "row_key").dropDuplicates(["row_key"]).select(docs.columns)
 
 
 def apply_source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until the sources stand in their target proportions."""
-    taken = mix_sources(docs).where(F.col("copies") > 0).select("doc_id", "copies")
-    return (docs.join(taken, "doc_id").withColumn("copies", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-            .select(docs.columns))
+    """Repeat or leave out documents until the sources stand in their target proportions.
+
+    Copies of a row are taken as often as the mix takes all of them together.
+    """
+    keyed = docs.withColumn("row_key", row_key(docs))
+    taken = (mix_sources(keyed.withColumn("doc_id", F.col("row_key"))).where(F.col("copies") > 0)
+             .groupBy(F.col("doc_id").alias("row_key")).agg(F.sum("copies").alias("times")))
+    return (keyed.join(taken, "row_key").dropDuplicates(["row_key"])
+            .withColumn("times", F.explode(F.sequence(F.lit(1).cast("long"), F.col("times")))).select(docs.columns))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
