@@ -5,11 +5,16 @@ Every function takes a SparkSession and the folder of the stored tables.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.ball_codes import compress_vectors
+from tidemark.llm.bpe_codec import encode_and_decode
+from tidemark.llm.common import stored
+from tidemark.llm.fill_in_middle import fill_in_middle, restore
 from tidemark.llm.license_scan import scan_licenses
 from tidemark.llm.mixing import mix_sources
 from tidemark.llm.ngram_join import similar_groups
@@ -21,6 +26,7 @@ from tidemark.llm.vector_search import nearest_vectors
 
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 COUNTING_TOKENIZER = "piece_bpe_32k.model"
+ROUND_TRIP_TOKENIZER = "word_bpe_49k.json"
 
 
 def tokenizer_file(name: str) -> str:
@@ -80,3 +86,29 @@ def document_token_counts(spark: SparkSession, tables_dir: str, limit: int = 409
 def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every licence notice in the documents."""
     return scan_licenses(_table(spark, tables_dir, "documents"))
+
+
+def vector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Four bytes for every vector, and how much they lose, also by label."""
+    codes, books = compress_vectors(_table(spark, tables_dir, "embeddings"), carry=("label",))
+    codes = stored(codes, "vector-codes")
+    losses = codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    entries = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return codes.join(losses, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", F.lower(F.array_join(F.transform("codes", lambda c: F.lpad(F.hex(c), 2, "0")), "")).alias("code"),
+        "error", "label_error", F.lit(entries).alias("codebooks_sha256"))
+
+
+def fill_in_middle_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document rearranged for filling in the middle, and of the text restored from it."""
+    made = fill_in_middle(_table(spark, tables_dir, "documents"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the text decoded from them."""
+    coded = encode_and_decode(_table(spark, tables_dir, "documents"), tokenizer_file(ROUND_TRIP_TOKENIZER))
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
