@@ -11,6 +11,7 @@ from __future__ import annotations
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,63 +19,76 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.common import stored
-from tidemark.llm.tokens import by_bytes, word_tokenizer
+from tidemark.llm.tokens import text_encoder
 
 Pattern = tuple[int, dict[int, int]]  # number of sequences, copies of each length in one
 
 
-def best_pattern(lengths: np.ndarray, prices: np.ndarray, left: np.ndarray, capacity: int) -> dict[int, int]:
-    """The dearest multiset of lengths that fits: a knapsack by dynamic programming.
+def best_fillings(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
+    """Which length to put first into each room from 0 to ``capacity`` (0: leave one token empty).
 
-    ``lengths`` ascend. No length is used more often than ``left`` has pieces; a
-    multiset beyond that is cut back to it.
+    Following these choices gives the dearest multiset of ``lengths``, which ascend, for every
+    room: a knapsack by dynamic programming.
     """
-    price_of = np.full(capacity + 1, -1.0)
-    price_of[lengths] = prices
     value, choice = np.zeros(capacity + 1), np.zeros(capacity + 1, np.int64)
+    fitting = np.searchsorted(lengths, np.arange(capacity + 1), side="right")
     for room in range(int(lengths[0]), capacity + 1):
-        options = price_of[1:room + 1] + value[room - 1::-1][:room]
-        at = int(options.argmax())
+        k = fitting[room]
+        options = prices[:k] + value[room - lengths[:k]]
+        at = options.argmax()
         if options[at] > value[room - 1]:
-            value[room], choice[room] = options[at], at + 1
+            value[room], choice[room] = options[at], lengths[at]
         else:
             value[room] = value[room - 1]
-    most, used, room = dict(zip(lengths.tolist(), left.tolist(), strict=True)), Counter(), capacity
-    while room > 0:
-        if not choice[room]:
-            room -= 1
-            continue
-        used[int(choice[room])] += 1
-        room -= int(choice[room])
-    return {n: min(k, most[n]) for n, k in used.items()}
+    return choice
 
 
-def plan_patterns(histogram: dict[int, int], capacity: int, step: float = 0.5, rate: float = 1.0) -> list[Pattern]:
+def cover_lengths(histogram: dict[int, int], capacity: int) -> dict[tuple[tuple[int, int], ...], float]:
+    """Fractions of patterns that cover every length exactly: the configuration linear program.
+
+    Multiplicative weights solve "cover all pieces with the fewest patterns". The price of a length is at first a
+    little above its share of a sequence, so that long pieces go first, and falls exponentially as the length gets
+    covered. Each round prices patterns by one knapsack and takes, for every length still open, the
+    dearest pattern that holds it as often as its scarcest length allows. That closes a length each time, so
+    there are at most as many patterns as lengths.
+    """
+    lengths = np.array(sorted(histogram), np.int64)
+    demand = np.zeros(capacity + 1)
+    demand[lengths] = [histogram[n] for n in lengths.tolist()]
+    left, found = demand.copy(), Counter()
+    while len(lengths):
+        covered = 1 - left[lengths] / demand[lengths]
+        choice = best_fillings(lengths, lengths**1.1 * np.exp(-covered), capacity)
+        for length in lengths[::-1].tolist():
+            pattern, room = Counter([length]), capacity - length
+            while room > 0:
+                pattern[int(choice[room])] += 1
+                room -= int(choice[room]) or 1
+            del pattern[0]
+            amount, scarcest = min((left[n] / k, n) for n, k in pattern.items())
+            if amount > 0:
+                found[tuple(sorted(pattern.items()))] += amount
+                for n, k in pattern.items():
+                    left[n] -= amount * k
+                left[scarcest] = 0
+        left[left < 1e-9 * demand] = 0
+        lengths = lengths[left[lengths] > 0]
+    return found
+
+
+def plan_patterns(histogram: dict[int, int], capacity: int) -> list[Pattern]:
     """Patterns that pack every piece of the histogram into nearly the fewest sequences.
 
-    Multiplicative weights solve the configuration linear program, "cover every length
-    with the fewest patterns": each round takes the dearest pattern as often as ``step`` of its
-    scarcest length allows, and the price of a length, at first just above its share of a sequence
-    so that long pieces go first, falls by ``rate`` as it gets covered. Rounding down keeps the patterns that fill a sequence
-    to the last token; best fit places the remaining pieces. Work and memory depend on
-    ``capacity``, not on the number of pieces.
+    The solution of the linear program is rounded down; best fit places the pieces that this leaves, less than
+    one pattern's for each length. Work and memory depend on ``capacity``, not on the number of pieces.
     """
-    left = {n: k for n, k in sorted(histogram.items()) if k > 0}
-    lengths = np.array(list(left), np.int64)
-    count = np.array(list(left.values()), np.int64)
-    cover = np.zeros(len(lengths))
-    plan: list[Pattern] = []
-    for _ in range(len(lengths) // 2):
-        pattern = best_pattern(lengths, lengths ** 1.01 * np.exp(-rate * cover), count, capacity)
-        at = np.searchsorted(lengths, list(pattern))
-        copies = np.array(list(pattern.values()), np.int64)
-        amount = step * (count[at] / copies).min()
-        cover[at] += amount * copies / count[at]
-        times = min(int(amount), *(left[n] // k for n, k in pattern.items()))
-        if times and sum(n * k for n, k in pattern.items()) == capacity:
-            plan.append((times, pattern))
-            for n, k in pattern.items():
-                left[n] -= times * k
+    left = {n: k for n, k in histogram.items() if k > 0}
+    # A whole number may come out a little too small.
+    plan = [(int(amount + 1e-6), dict(pattern)) for pattern, amount in cover_lengths(left, capacity).items()]
+    plan = [(times, pattern) for times, pattern in plan if times]
+    for times, pattern in plan:
+        for n, k in pattern.items():
+            left[n] -= times * k
     return plan + _best_fit({n: k for n, k in left.items() if k}, capacity)
 
 
@@ -101,11 +115,6 @@ def _best_fit(left: dict[int, int], capacity: int) -> list[Pattern]:
     return [(times, dict(contents)) for kept in open_by_room.values() for contents, times in kept.items()]
 
 
-def id_bytes(ids: list[int]) -> bytes:
-    """Token ids as little-endian 32-bit integers."""
-    return np.array(ids, "<u4").tobytes()
-
-
 def cut_documents(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 0) -> DataFrame:
     """Encode every text, end it with ``end_id`` and cut what is longer than ``capacity``.
 
@@ -113,17 +122,14 @@ def cut_documents(docs: DataFrame, tokenizer: str, capacity: int, end_id: int =
     ``doc_id, piece, start, length, ids_crc32`` (of the ids as little-endian 32-bit integers).
     """
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = word_tokenizer(tokenizer, id_bytes)
-        end = np.array([end_id], "<u4").tobytes()
+        encode = text_encoder(tokenizer)
         for batch in batches:
-            texts = (words for part in by_bytes(batch["text"]) for words in model.kept(part))
             rows = []
-            for doc_id, words in zip(batch["doc_id"].to_pylist(), texts, strict=True):
-                ids = b"".join(words) + end
-                total = len(ids) // 4
+            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
+                ids = np.append(encode(text.as_py() or ""), end_id).astype("<u4")
+                total = len(ids)
                 cuts = [0, *range(total % capacity or capacity, total, capacity), total]
-                rows += [(doc_id, k, a, b - a, zlib.crc32(ids[4 * a:4 * b]))
-                         for k, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False))]
+                rows += [(doc_id, k, a, b - a, zlib.crc32(ids[a:b])) for k, (a, b) in enumerate(pairwise(cuts))]
             columns = list(zip(*rows, strict=True)) or [[]] * 5
             yield pa.RecordBatch.from_arrays(
                 [pa.array(x, t) for x, t in zip(columns, [pa.int64(), pa.int32(), *[pa.int64()] * 3], strict=True)],

@@ -13,6 +13,7 @@ import re
 from collections.abc import Callable, Iterator
 from functools import cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,20 +25,20 @@ MAX_KEPT_WORDS = 400_000
 # How byte-level tokenizers split a text before they merge bytes.
 BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LONGEST_SHORT_TEXT = 400
+LONGEST_RANKED_WORD = 2000
 
 
-def _short_text_encoder(parts: dict, encode: Callable[[list[str]], list]) -> Callable[[list[str]], list]:
-    """An encoder with the same ids as ``encode`` that takes a third of its time for single words.
+def _ranked_encoding(parts: dict, special: dict[str, int]):
+    """A faster encoder with the same ids, or None.
 
-    If a vocabulary numbers its tokens in the order of their merges, the ids alone say what to merge
-    next. Other vocabularies, long texts and texts with special strings are left to ``encode``.
+    If a vocabulary numbers its tokens in the order of their merges, the ids alone say what to merge next.
     """
     model, added = parts["model"], [t["content"] for t in parts["added_tokens"]]
     vocabulary = {token: i for token, i in model["vocab"].items() if token not in added}
     merged = [vocabulary.get("".join(pair)) for pair in model.get("merges", [])]
     if (model["type"] != "BPE" or merged != list(range(256, 256 + len(merged))) or len(vocabulary) != 256 + len(merged)
             or any(model.get(x) for x in ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges"))):
-        return encode
+        return None
     import tiktoken
 
     # Byte-level vocabularies write unprintable bytes as the characters from U+0100 on.
@@ -45,7 +46,17 @@ def _short_text_encoder(parts: dict, encode: Callable[[list[str]], list]) -> Cal
     byte_of = {chr(b): b for b in shown} | {
         chr(256 + k): b for k, b in enumerate(b for b in range(256) if b not in shown)}
     ranks = {bytes(map(byte_of.__getitem__, token)): i for token, i in vocabulary.items()}
-    short = tiktoken.Encoding("words", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("ranked", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+
+
+def _short_text_encoder(parts: dict, encode: Callable[[list[str]], list]) -> Callable[[list[str]], list]:
+    """An encoder with the same ids as ``encode`` that takes a third of its time for single words.
+
+    Vocabularies that aren't numbered by merges, long texts and texts with special strings are left to ``encode``.
+    """
+    short, added = _ranked_encoding(parts, {}), [t["content"] for t in parts["added_tokens"]]
+    if short is None:
+        return encode
 
     def encode_short(texts: list[str]) -> list:
         return [encode([t])[0] if len(t) > LONGEST_SHORT_TEXT or any(a in t for a in added) else short.encode_ordinary(t)
@@ -53,6 +64,39 @@ def _short_text_encoder(parts: dict, encode: Callable[[list[str]], list]) -> Cal
     return encode_short
 
 
+def _is_byte_level(parts: dict) -> bool:
+    """Whether words are split by BYTE_LEVEL_PATTERN and added tokens leave their neighbours alone."""
+    before = parts["pre_tokenizer"] or {}
+    return (parts["normalizer"] is None and before.get("type") == "ByteLevel"
+            and before.get("use_regex") and not before.get("add_prefix_space")
+            and not any(" " in t["content"] or t["lstrip"] or t["rstrip"] for t in parts["added_tokens"]))
+
+
+@cache
+def text_encoder(path: str) -> Callable[[str], np.ndarray]:
+    """An encoder of whole texts with the ids of a ``.json`` file of the ``tokenizers`` library.
+
+    No special tokens are added and nothing is truncated or padded. Texts with a word beyond
+    LONGEST_RANKED_WORD are left to the library, whose time doesn't grow with the square of a word.
+    """
+    # A task has one core; threads of the library would only compete for it.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    from tokenizers import Tokenizer
+
+    library = Tokenizer.from_file(path)
+    library.no_truncation()
+    library.no_padding()
+    parts = json.loads(library.to_str())
+    ranked = _ranked_encoding(parts, {t["content"]: t["id"] for t in parts["added_tokens"]}) if _is_byte_level(parts) else None
+    long_word = re.compile(r"\S{%d}|\s{%d}" % ((LONGEST_RANKED_WORD,) * 2))
+
+    def encode(text: str) -> np.ndarray:
+        if ranked is None or len(text) > LONGEST_RANKED_WORD and long_word.search(text):
+            return np.array(library.encode(text, add_special_tokens=False).ids, np.uint32)
+        return ranked.encode_to_numpy(text, allowed_special="all")
+    return encode
+
+
 class WordTokenizer:
     """Encodes with a ``.json`` file of the ``tokenizers`` library or a sentencepiece ``.model``.
 
@@ -86,10 +130,7 @@ class WordTokenizer:
             # A space after white space and before more of it belongs to that run, not to a word.
             odd, cut = re.compile(r"\s (?!\S)|^ (?!\S)"), r"(?<=\S) (?=\S)"
             parts = json.loads(tokenizer.to_str())
-            before = parts["pre_tokenizer"] or {}
-            divisible = (parts["normalizer"] is None and before.get("type") == "ByteLevel"
-                         and before.get("use_regex") and not before.get("add_prefix_space")
-                         and not any(" " in t["content"] or t["lstrip"] or t["rstrip"] for t in parts["added_tokens"]))
+            divisible = _is_byte_level(parts)
             self.encode = _short_text_encoder(parts, encode) if divisible else encode
         cut_at = re.compile(cut)
         self.split = ((lambda text: cut_at.split(text) if odd.search(text) else text.split(" "))
