@@ -19,11 +19,13 @@ from string import ascii_letters, punctuation
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.common import GAP_CHARS
 
+SLICE_BYTES = 2_000_000
 MAX_KEPT_FRAGMENTS = 400_000  # per Python worker; reaching it empties the store, which changes speed only
 LONG_FRAGMENT = 100
 
@@ -114,6 +116,13 @@ def _as_bytes(ids: list[int]) -> bytes:
     return array("i", ids).tobytes()
 
 
+def _in_slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """A batch in slices of about SLICE_BYTES of text; a longer text is a slice by itself."""
+    sizes = np.cumsum(pc.binary_length(batch["text"]).to_numpy(zero_copy_only=False), dtype=np.int64)
+    starts = [0, *(np.flatnonzero(np.diff(sizes // SLICE_BYTES)) + 1).tolist(), batch.num_rows]
+    return (batch.slice(a, b - a) for a, b in pairwise(starts))
+
+
 @cache
 def codec(path: str) -> ForcedBoundaryCodec:
     """One codec for all tasks that a Python worker runs, with the fragments they have met."""
@@ -128,7 +137,7 @@ def encode_and_decode(docs: DataFrame, tokenizer: str) -> DataFrame:
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = codec(tokenizer)
-        for batch in batches:
+        for batch in chain.from_iterable(map(_in_slices, batches)):
             ids = model.encode(batch["text"].cast(pa.binary()).to_pylist())
             starts = np.cumsum([0, *map(len, ids)], dtype=np.int32)
             lists = pa.ListArray.from_arrays(starts, np.concatenate([*ids, np.empty(0, np.int32)]))
