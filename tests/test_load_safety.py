@@ -17,26 +17,56 @@ from tidemark.sources.warehouse import Warehouse
 RUN = dt.datetime(2024, 7, 2, 2, tzinfo=dt.timezone.utc)
 
 
-def test_a_stop_at_any_rename_leaves_the_old_or_the_new_table(spark, scratch, monkeypatch):
-    for stop in range(4):
-        wh = Warehouse(spark, f"{scratch}/{stop}")
-        wh.replace("numbers", spark.range(3))
-        moves, real = [], warehouse._rename
-
-        def rename(*args):
-            if len(moves) == stop:
-                raise InterruptedError
-            moves.append(args)
-            real(*args)
-
-        with monkeypatch.context() as m:
-            m.setattr(warehouse, "_rename", rename)
-            if stop < 3:
-                with pytest.raises(InterruptedError):
-                    wh.replace("numbers", spark.range(5))
-            else:
-                wh.replace("numbers", spark.range(5))
-        assert wh.read("numbers").count() == (3 if stop == 0 else 5)
+def test_readers_and_stops_at_any_step_see_the_old_or_the_new_table(spark, scratch, monkeypatch):
+    wh, reader = Warehouse(spark, scratch), Warehouse(spark, scratch)
+    wh.replace("numbers", spark.range(3))
+    opened, seen, create = wh.read("numbers"), [], warehouse._create_text
+
+    def look(*args):
+        seen.append(reader.read("numbers").count())  # the new rows are written, but not published
+        create(*args)
+        seen.append(reader.read("numbers").count())
+
+    def stop_while_writing(spark, path, text):
+        create(spark, path, text[:20])
+        raise InterruptedError
+
+    with monkeypatch.context() as m:
+        m.setattr(warehouse, "_create_text", look)
+        wh.replace("numbers", spark.range(5))
+        wh.append("numbers", spark.range(2))
+        m.setattr(warehouse, "_create_text", stop_while_writing)
+        with pytest.raises(InterruptedError):
+            wh.replace("numbers", spark.range(9))
+    assert seen == [3, 5, 5, 7] and opened.count() == 3
+    assert reader.read("numbers").count() == 7
+    assert wh.replace("numbers", spark.range(1)).count() == 1
+
+
+def test_an_append_leaves_the_seed_where_it_is(spark, scratch):
+    spark.range(3).write.parquet(f"{scratch}/seed/numbers.parquet")
+    wh = Warehouse(spark, f"{scratch}/root", seed=f"{scratch}/seed")
+    wh.append("numbers", spark.range(3, 5))
+    assert sorted(r.id for r in wh.read("numbers").collect()) == [0, 1, 2, 3, 4]
+    assert spark.read.parquet(f"{scratch}/root/numbers").count() == 2
+
+
+def test_a_restart_forgets_only_what_the_stopped_attempt_inserted(spark, scratch):
+    # Customers made up for the test. Id 7 was stored at the same run time by another run, and is inactive.
+    wh = Warehouse(spark, scratch)
+    stored = spark.createDataFrame([("7", "A", None, None, None, False, RUN)], TABLES["customer_dim"])
+    wh.replace("customer_dim", stored)
+    header = "customer_id,first_name,last_name,email,region,signup_date"
+    lines = [header, "7,B,x,b@x.example,east,", "8,C,x,c@x.example,east,", "8,D,x,c@x.example,east,"]
+    wh.replace("signup_csv", spark.createDataFrame([("a.csv", i, x) for i, x in enumerate(lines, 1)], TABLES["signup_csv"]))
+    wh.replace("click_json", spark.createDataFrame([], TABLES["click_json"]))
+    with pytest.raises(load.StopRequested):
+        load.star_schema_load(wh, RUN, stop_before=load.LOAD_FACT)
+    load.star_schema_load(wh, RUN)  # two rows of the new id 8 would conflict if it counted as stored
+    rows = sorted((r.customer_id, r.first_name, r.is_active) for r in wh.read("customer_dim").collect())
+    assert rows == [("7", "B", False), ("8", "C", True), ("8", "D", True)]
+    with pytest.raises(Exception, match="several source rows"):
+        load.star_schema_load(wh, RUN)  # the load had ended, so this is another run
 
 
 def test_a_missing_table_is_an_error(spark, scratch):

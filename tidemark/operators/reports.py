@@ -462,18 +462,18 @@ def engagement_rfm(deduped: DataFrame, as_of: dt.date, lookback_days: int = 90)
 
 
 def signup_cohort_retention(customers: DataFrame, deduped: DataFrame) -> DataFrame:
-    cohorts = (customers.where(F.col("signup_date").isNotNull()).groupBy("customer_id")
-               .agg(F.trunc(F.min("signup_date"), "month").alias("cohort_month")))
-    sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    """Active customers per signup month and months since; events before the day of signup don't count."""
+    signups = (customers.where(F.col("signup_date").isNotNull()).groupBy("customer_id")
+               .agg(F.min("signup_date").alias("__signup")))
+    cohort = F.trunc("__signup", "month")
+    sizes = signups.groupBy(cohort.alias("cohort_month")).agg(F.count(F.lit(1)).alias("cohort_size"))
+    # A customer is active in a month from signup on if the last event of that month is.
     active = (deduped.where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
-              .select(F.col("user_id").cast("string").alias("customer_id"),
-                      F.trunc("event_time", "month").alias("__month")).distinct())
-    months = F.months_between("__month", "cohort_month").cast("int")
-    joined = (active.join(cohorts, "customer_id")
-              .where(F.col("__month") >= F.col("cohort_month"))
-              .select("cohort_month", months.alias("months_since"), "customer_id"))
-    counts = joined.groupBy("cohort_month", "months_since").agg(
-        F.count_distinct("customer_id").alias("active_customers"))
+              .groupBy(F.col("user_id").cast("string").alias("customer_id"), F.trunc("event_time", "month").alias("__month"))
+              .agg(F.max("event_time").alias("__last")))
+    counts = (active.join(signups, "customer_id").where(F.to_date("__last") >= F.col("__signup"))
+              .groupBy(cohort.alias("cohort_month"), F.months_between("__month", cohort).cast("int").alias("months_since"))
+              .agg(F.count(F.lit(1)).alias("active_customers")))
     return (counts.join(sizes, "cohort_month")
             .select("cohort_month", "months_since", "cohort_size", "active_customers",
                     (F.col("active_customers") / F.col("cohort_size")).alias("retention")))

@@ -14,7 +14,7 @@ Steps, in order, each auditing itself in ``run_log``:
 Every table write is atomic (see :mod:`tidemark.sources.warehouse`), and a rerun
 with the same ``run_ts`` after a stop at any point ends with the same raw
 tables, dimension and fact as one clean run: the raw tables are replaced, the
-dimension merge sets aside rows inserted by this same run before merging, and
+dimension merge starts from the version before the stopped attempt, and
 the fact merge skips ids that are already stored.
 """
 
@@ -156,14 +156,17 @@ def check_customers(wh: Warehouse, run_ts: dt.datetime,
     return result
 
 
-def merge_dimension(wh: Warehouse, audit: Audit, run_ts: dt.datetime) -> DataFrame:
-    """Type-1 merge of ``raw_customers`` into ``customer_dim``; returns the new dimension."""
+def merge_dimension(wh: Warehouse, audit: Audit, run_ts: dt.datetime, attempt: str | None = None) -> DataFrame:
+    """Type-1 merge of ``raw_customers`` into ``customer_dim``; returns the new dimension.
+
+    ``attempt`` names a load that may still stop. Merging again under the same name starts from the dimension
+    before the first attempt.
+    """
     try:
         wh.create_if_absent("customer_dim")
         source = merge.customer_source(wh.read("raw_customers"))
-        dimension = merge.without_own_inserts(wh.read("customer_dim"), source, F.lit(run_ts))
-        merged = merge.upsert_dimension(dimension, source, F.lit(run_ts))
-        result = wh.replace("customer_dim", merged)
+        merged = merge.upsert_dimension(wh.read("customer_dim", unless=attempt), source, F.lit(run_ts))
+        result = wh.replace("customer_dim", merged, note=attempt)
     except Exception as exc:
         audit.log("ERROR", LOAD_DIM, "Failed to load dim_customer", error=str(exc))
         raise
@@ -172,18 +175,14 @@ def merge_dimension(wh: Warehouse, audit: Audit, run_ts: dt.datetime) -> DataFra
 
 
 def insert_facts(wh: Warehouse, audit: Audit, run_ts: dt.datetime) -> int:
-    """Append raw events with new ids to ``click_facts``; returns the inserted count.
-
-    New rows are hash-partitioned by event_id before the append, so all copies
-    of one id land in one file and a stopped append never splits an id.
-    """
+    """Append raw events with new ids to ``click_facts`` as one step; returns the inserted count."""
     try:
         wh.create_if_absent("click_facts")
         new_rows = merge.new_fact_rows(wh.read("raw_clickstream"), wh.read("click_facts"),
                                        F.lit(run_ts))
         staged = wh.replace("_new_click_facts", new_rows)
         inserted = staged.count()
-        wh.append("click_facts", staged.repartition("event_id"))
+        wh.append("click_facts", staged)
     except Exception as exc:
         audit.log("ERROR", LOAD_FACT, "Failed to load fact_click_events", error=str(exc))
         raise
@@ -202,12 +201,13 @@ def star_schema_load(wh: Warehouse, run_ts: dt.datetime | str,
     to rehearse a restart.
     """
     run_ts = to_instant(run_ts)
+    attempt = f"unfinished load of {run_ts.isoformat()}"
     with Audit(wh) as audit:
         steps = [
             (LOAD_CSV, lambda: load_customers(wh, audit, customer_files)),
             (LOAD_JSON, lambda: load_clickstream(wh, audit, click_files)),
             ("dq_checks", lambda: check_customers(wh, run_ts)),
-            (LOAD_DIM, lambda: merge_dimension(wh, audit, run_ts)),
+            (LOAD_DIM, lambda: merge_dimension(wh, audit, run_ts, attempt)),
             (LOAD_FACT, lambda: insert_facts(wh, audit, run_ts)),
         ]
         for name, step in steps:
@@ -220,6 +220,7 @@ def star_schema_load(wh: Warehouse, run_ts: dt.datetime | str,
                     audit.log("ERROR", name, "Failed to check raw customers", error=str(exc))
                 raise
             audit.flush()
+        wh.settle("customer_dim", attempt)
     return audit.frame(wh.spark)
 
 

@@ -1,30 +1,29 @@
-"""Named Parquet tables under one root folder.
+"""Named Parquet tables under one root folder, in versions.
 
-Replacing a table writes the new content to a staging folder first. One rename to
-``_next/`` then makes it the table's next content, and two more put it in place. A job stopped
-before the first rename leaves the old content; after it, whoever opens the table next
-finishes the swap. The replaced folder is moved aside under ``_retired/`` rather than deleted.
+Every write goes to a new folder, committed by Spark's own writer. A small file under ``_versions/<table>/``
+then lists the folders that make up the table from now on; the highest number is the current version. Nothing
+is moved, changed or deleted, so a reader keeps the version that it opened, and a job stopped before its
+list was written has changed nothing. An append adds a folder to the list, and replacing one partition
+swaps one. One job at a time may write to a table: a second one fails when it claims the same number.
 
-Appends go through Spark's own file commit. Callers that need an append to be
-all-or-nothing per key (the click fact) hash-partition the new rows by that key
-first, so every copy of a key lands in the same file and a restart sees either
-all of them or none.
-
-A warehouse can be seeded from a read-only folder of ``<name>.parquet`` tables:
-until a table is first written under the root, reads fall back to the seed.
+A warehouse can be seeded from a read-only folder of ``<name>.parquet`` tables. Until a table is
+replaced under the root, its versions contain the seed, which is never copied for an append.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidemark.schemas import TABLES
 
 
-def _hadoop_path(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
+    """The file system of a path, and the path as that system's object."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -32,44 +31,32 @@ def _hadoop_path(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _hadoop_path(spark, path)
+    fs, jpath = hadoop_path(spark, path)
     return bool(fs.exists(jpath))
 
 
-def _rename(spark: SparkSession, src: str, dst: str) -> None:
-    fs, jsrc = _hadoop_path(spark, src)
-    _, jdst = _hadoop_path(spark, dst)
-    fs.mkdirs(jdst.getParent())
-    if not fs.rename(jsrc, jdst):
-        raise OSError(f"could not move {src} to {dst}")
-
+def _names(spark: SparkSession, folder: str) -> list[str]:
+    fs, jpath = hadoop_path(spark, folder)
+    return sorted(e.getPath().getName() for e in fs.listStatus(jpath)) if fs.exists(jpath) else []
 
-def finish_replacing(spark: SparkSession, parent: str) -> None:
-    """Put in place what an earlier replacement under ``parent`` left in ``_next``."""
-    fs, ready = _hadoop_path(spark, f"{parent}/_next")
-    for entry in fs.listStatus(ready) if fs.exists(ready) else []:
-        name = entry.getPath().getName()
-        if path_exists(spark, f"{parent}/{name}"):
-            _rename(spark, f"{parent}/{name}", f"{parent}/_retired/{name}-{uuid.uuid4().hex}")
-        _rename(spark, f"{parent}/_next/{name}", f"{parent}/{name}")
 
+def _read_text(spark: SparkSession, path: str) -> str:
+    fs, jpath = hadoop_path(spark, path)
+    stream = fs.open(jpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
 
-def replace_folder(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write ``df`` as the Parquet folder ``path``, replacing it as one step.
 
-    The rows go to a sibling staging folder first. Its move to ``_next`` is the step that
-    replaces the table; see :func:`finish_replacing`.
-    """
-    spark = df.sparkSession
-    parent, name = path.rstrip("/").rsplit("/", 1)
-    staging = f"{parent}/_staging/{name}-{uuid.uuid4().hex}"
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(staging)
-    finish_replacing(spark, parent)
-    _rename(spark, staging, f"{parent}/_next/{name}")
-    finish_replacing(spark, parent)
+def _create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a file that must not exist yet."""
+    fs, jpath = hadoop_path(spark, path)
+    stream = fs.create(jpath, False)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
 
 
 class Warehouse:
@@ -80,81 +67,117 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.seed = seed.rstrip("/") if seed else None
 
-    def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+    def _version(self, name: str, unless: str | None = None) -> dict | None:
+        """The current version, or the latest one before those with the note ``unless``."""
+        folder = f"{self.root}/_versions/{name}"
+        for number in reversed(_names(self.spark, folder)):
+            try:
+                version = json.loads(_read_text(self.spark, f"{folder}/{number}"))
+            except ValueError:  # being written, or left by a job that stopped while it wrote
+                continue
+            if unless is None or version["note"] != unless:
+                return version
+        seed = f"{self.seed}/{name}.parquet"
+        if self.seed and path_exists(self.spark, seed):
+            schema = TABLES[name] if name in TABLES else self.spark.read.parquet(seed).schema
+            return {"folders": [], "seed": seed, "schema": schema.jsonValue(), "note": None}
+        return None
+
+    def _publish(self, name: str, folders: list[str], schema: StructType, seed: str | None = None,
+                 note: str | None = None) -> None:
+        folder = f"{self.root}/_versions/{name}"
+        last = max(map(int, _names(self.spark, folder)), default=0)
+        version = {"folders": folders, "seed": seed, "schema": schema.jsonValue(), "note": note}
+        _create_text(self.spark, f"{folder}/{last + 1:09d}", json.dumps(version))
 
-    def seed_path(self, name: str) -> str | None:
-        return f"{self.seed}/{name}.parquet" if self.seed else None
+    def exists(self, name: str) -> bool:
+        return self._version(name) is not None
 
-    def _stored(self, name: str) -> bool:
-        """Whether the table is under the root, after finishing what a stopped job left."""
-        finish_replacing(self.spark, self.root)
-        finish_replacing(self.spark, self.path(name))
-        return path_exists(self.spark, self.path(name))
+    def read(self, name: str, unless: str | None = None) -> DataFrame:
+        """Current content of a table; a table that doesn't exist is an error.
 
-    def exists(self, name: str) -> bool:
-        if self._stored(name):
-            return True
-        seed = self.seed_path(name)
-        return bool(seed) and path_exists(self.spark, seed)
-
-    def _reader(self, name: str):
-        schema = TABLES.get(name)
-        reader = self.spark.read
-        return reader.schema(schema) if schema is not None else reader
-
-    def read(self, name: str) -> DataFrame:
-        """Current content of a table; a table that doesn't exist is an error."""
-        schema = TABLES.get(name)
-        if self._stored(name):
-            df = self._reader(name).parquet(self.path(name))
-        elif self.seed and path_exists(self.spark, self.seed_path(name)):
-            df = self._reader(name).parquet(self.seed_path(name))
-        else:
+        With ``unless``, versions written under that note don't count; the latest one before them does.
+        """
+        version = self._version(name, unless)
+        if version is None:
             raise FileNotFoundError(f"no table {name} in {self.root}" + f" or {self.seed}" * bool(self.seed))
-        return df.select(*schema.fieldNames()) if schema is not None else df
+        schema = StructType.fromJson(version["schema"])
+        parts = []
+        if version["folders"]:
+            base = f"{self.root}/{name}"
+            parts.append(self.spark.read.schema(schema).option("basePath", base)
+                         .parquet(*[f"{base}/{folder}" for folder in version["folders"]]))
+        if version["seed"]:
+            parts.append(self.spark.read.schema(schema).parquet(version["seed"]))
+        parts = [part.select(*schema.fieldNames()) for part in parts] or [self.spark.createDataFrame([], schema)]
+        return parts[0].union(parts[1]) if len(parts) > 1 else parts[0]
 
     def create_if_absent(self, name: str) -> None:
         """Create an empty typed table unless it exists (here or in the seed)."""
         if not self.exists(name):
-            self.replace(name, self.spark.createDataFrame([], TABLES[name]))
+            self._publish(name, [], TABLES[name])
+
+    def _write(self, name: str, df: DataFrame, partition_by: list[str] | None = None, within: str = "") -> str:
+        """Write rows to a new folder of a table; no reader sees it until a version lists it."""
+        folder = f"stored_version={uuid.uuid4().hex}{within}"
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(f"{self.root}/{name}/{folder}")
+        return folder
 
     def replace(self, name: str, df: DataFrame, partition_by: list[str] | None = None,
-                cluster_by: str | None = None, sort_by: list[str] | None = None) -> DataFrame:
+                cluster_by: str | None = None, sort_by: list[str] | None = None,
+                note: str | None = None) -> DataFrame:
         """Replace a table's content as one step and return the stored rows.
 
         ``cluster_by`` range-partitions rows by that column and sorts each file
         by it, so files hold disjoint key ranges and lookups skip most of them.
-        ``sort_by`` orders rows inside each written file.
+        ``sort_by`` orders rows inside each written file. ``note`` marks the version, see :meth:`read`.
         """
         if cluster_by:
             df = df.repartitionByRange(cluster_by).sortWithinPartitions(cluster_by)
         elif sort_by:
             df = df.sortWithinPartitions(*sort_by)
-        replace_folder(df, self.path(name), partition_by)
+        folder = self._write(name, df, partition_by)
+        self._publish(name, [folder], TABLES[name] if name in TABLES else df.schema, note=note)
         return self.read(name)
 
-    def materialize(self, name: str, partition_by: list[str] | None = None) -> None:
-        """Copy a seeded table under the root so that it can be appended to."""
-        if not self._stored(name):
-            stored = self.read(name) if self.exists(name) else self.spark.createDataFrame([], TABLES[name])
-            self.replace(name, stored, partition_by=partition_by)
+    def settle(self, name: str, note: str) -> None:
+        """Keep the current version for good if it was written under ``note``."""
+        version = self._version(name)
+        if version and version["note"] == note:
+            self._publish(name, version["folders"], StructType.fromJson(version["schema"]), version["seed"])
 
     def append(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
-        self.materialize(name, partition_by)
-        schema = TABLES.get(name)
-        if schema is not None:
-            df = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-        writer = df.write.mode("append")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name))
+        """Add rows to a table as one step, creating it if absent."""
+        version = self._version(name) or {"folders": [], "seed": None, "schema": (TABLES.get(name) or df.schema).jsonValue()}
+        schema = StructType.fromJson(version["schema"])
+        df = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+        folder = self._write(name, df, partition_by)
+        self._publish(name, [*version["folders"], folder], schema, version["seed"])
 
     def replace_partition(self, name: str, column: str, value: str, df: DataFrame) -> DataFrame:
-        """Replace the rows of one partition value; other partitions stay.
+        """Replace the rows of one partition value; other partitions stay as they are stored.
 
-        The partition is cleared even when ``df`` is empty.
+        The partition is cleared even when ``df`` is empty. A table that isn't stored by ``column`` yet is
+        rewritten that way first.
         """
-        self.materialize(name, partition_by=[column])
-        replace_folder(df.drop(column), f"{self.path(name)}/{column}={value}")
+        version = self._version(name)
+        if version is None:
+            self._publish(name, [], TABLES[name] if name in TABLES else df.schema)
+        elif version["seed"] or not all(self._partitions(name, f, column) for f in version["folders"]):
+            self.replace(name, self.read(name), partition_by=[column])
+        version = self._version(name)
+        stored = [part for f in version["folders"] for part in self._partitions(name, f, column)]
+        changed = f"/{column}={value}"
+        folder = self._write(name, df.drop(column), within=changed)
+        self._publish(name, [*(f for f in stored if not f.endswith(changed)), folder], StructType.fromJson(version["schema"]))
         return self.read(name)
+
+    def _partitions(self, name: str, folder: str, column: str) -> list[str]:
+        """The folders of single values of ``column`` that make up a folder."""
+        if f"/{column}=" in folder:
+            return [folder]
+        return [f"{folder}/{part}" for part in _names(self.spark, f"{self.root}/{name}/{folder}")
+                if part.startswith(f"{column}=")]
