@@ -41,21 +41,28 @@ _DASH_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 def _field(fields: Column, i: int) -> Column:
     """Field ``i`` without its quoting; an empty field is NULL."""
     raw = F.get(fields, i)
-    inner = F.regexp_replace(
-        F.expr(f"substring(get(__fields, {i}), 2, length(get(__fields, {i})) - 2)"), '""', '"')
+    inner = F.replace(F.substring(raw, F.lit(2), F.length(raw) - 2), F.lit('""'), F.lit('"'))
     return (F.when(raw == "", F.lit(None).cast("string"))
             .when(raw.startswith('"'), inner)
             .otherwise(raw))
 
 
+def _computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns whose expressions Spark doesn't copy into those that use them.
+
+    Copies inside copies would make code too large to compile. Spark never merges projections across a generator.
+    """
+    return rows.select("*", F.inline(F.array(F.struct(*[c.alias(name) for name, c in columns.items()]))))
+
+
 def parse_date_text(text: Column) -> Column:
     """A real calendar date written yyyy/MM/dd or yyyy-MM-dd; NULL otherwise."""
     return (F.when(text.rlike(_SLASH_DATE), F.try_to_date(text, "yyyy/MM/dd"))
             .when(text.rlike(_DASH_DATE), F.try_to_date(text, "yyyy-MM-dd")))
 
 
-def parse_customer_csv(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Typed customer records and rejects from landed CSV lines.
+def check_customer_csv(lines: DataFrame) -> DataFrame:
+    """Every landed customer record with its location, typed fields and ``reason`` (NULL if valid).
 
     Only files whose path ends in '.csv' (case matters) are read, at any folder
     depth. One trailing carriage return is dropped per line; line 1 (the header)
@@ -72,31 +79,30 @@ def parse_customer_csv(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     records = (lines.where(F.col("file_path").endswith(".csv"))
                .select("file_path", "line_no", text.alias("line"))
                .where((F.col("line_no") != 1) & (F.col("line") != "")))
-    well_quoted = F.col("line").rlike(_CSV_LINE)
     split = F.regexp_extract_all(F.concat(F.lit(","), F.col("line")), F.lit(f",({_CSV_FIELD})"), F.lit(1))
-    records = records.withColumn(
-        "__fields", F.when(well_quoted, split).otherwise(F.lit(None).cast("array<string>")))
-    values = [_field(F.col("__fields"), i).alias(name)
-              for i, name in enumerate(CUSTOMER_CSV_COLUMNS)]
-    typed = records.select("file_path", "line_no", "line",
-                           F.size("__fields").alias("__n"), *values).withColumns(
-        {name: F.nullif(F.col(name), F.lit("")) for name in ("customer_id", "signup_date")})
-    id_ok = F.col("customer_id").isNull() | (
-        F.col("customer_id").rlike(_CUSTOMER_ID)
-        & F.expr("try_cast(trim(customer_id) AS bigint)").isNotNull())
-    date_ok = F.col("signup_date").isNull() | parse_date_text(F.col("signup_date")).isNotNull()
-    reason = (F.when(F.col("__n").isNull() | (F.col("__n") != len(CUSTOMER_CSV_COLUMNS)),
-                     F.lit("field_count"))
-              .when(~id_ok, F.lit("customer_id"))
-              .when(~date_ok, F.lit("signup_date")))
-    checked = typed.withColumn("reason", reason)
-    valid = checked.where(F.col("reason").isNull()).select(
-        F.expr("try_cast(trim(customer_id) AS bigint)").alias("customer_id"),
-        "first_name", "last_name", "email", "region",
-        parse_date_text(F.col("signup_date")).alias("signup_date"))
-    rejects = checked.where(F.col("reason").isNotNull()).select(
-        "file_path", "line_no", "line", "reason")
-    return valid, rejects
+    records = _computed_once(records, __fields=F.when(F.col("line").rlike(_CSV_LINE), split))
+    records = _computed_once(records, **{name: _field(F.col("__fields"), i) for i, name in enumerate(CUSTOMER_CSV_COLUMNS)})
+    number, date = F.nullif(F.col("customer_id"), F.lit("")), F.nullif(F.col("signup_date"), F.lit(""))
+    records = _computed_once(
+        records, __id=F.when(number.rlike(_CUSTOMER_ID), F.expr("try_cast(trim(customer_id) AS bigint)")),
+        __date=parse_date_text(date))
+    reason = (F.when(F.col("__fields").isNull() | (F.size("__fields") != len(CUSTOMER_CSV_COLUMNS)), F.lit("field_count"))
+              .when(number.isNotNull() & F.col("__id").isNull(), F.lit("customer_id"))
+              .when(date.isNotNull() & F.col("__date").isNull(), F.lit("signup_date")))
+    return records.select("file_path", "line_no", "line", F.col("__id").alias("customer_id"), "first_name", "last_name",
+                          "email", "region", F.col("__date").alias("signup_date"), reason.alias("reason"))
+
+
+def located_customers(lines: DataFrame) -> DataFrame:
+    """Valid customer records with the file and line that they come from."""
+    return (check_customer_csv(lines).where(F.col("reason").isNull())
+            .select("file_path", "line_no", *CUSTOMER_CSV_COLUMNS))
+
+
+def parse_customer_csv(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Typed customer records and rejects from landed CSV lines; see :func:`check_customer_csv`."""
+    rejects = check_customer_csv(lines).where(F.col("reason").isNotNull()).select("file_path", "line_no", "line", "reason")
+    return located_customers(lines).select(*CUSTOMER_CSV_COLUMNS), rejects
 
 
 # ---------------------------------------------------------------------------

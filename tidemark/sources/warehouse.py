@@ -117,9 +117,9 @@ class Warehouse:
         if not self.exists(name):
             self._publish(name, [], TABLES[name])
 
-    def _write(self, name: str, df: DataFrame, partition_by: list[str] | None = None, within: str = "") -> str:
+    def _write(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
         """Write rows to a new folder of a table; no reader sees it until a version lists it."""
-        folder = f"stored_version={uuid.uuid4().hex}{within}"
+        folder = f"stored_version={uuid.uuid4().hex}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -143,6 +143,11 @@ class Warehouse:
         self._publish(name, [folder], TABLES[name] if name in TABLES else df.schema, note=note)
         return self.read(name)
 
+    def note(self, name: str) -> str | None:
+        """The note of a table's current version; None if it has none or the table doesn't exist."""
+        version = self._version(name)
+        return version and version["note"]
+
     def settle(self, name: str, note: str) -> None:
         """Keep the current version for good if it was written under ``note``."""
         version = self._version(name)
@@ -158,10 +163,15 @@ class Warehouse:
         self._publish(name, [*version["folders"], folder], schema, version["seed"])
 
     def replace_partition(self, name: str, column: str, value: str, df: DataFrame) -> DataFrame:
-        """Replace the rows of one partition value; other partitions stay as they are stored.
+        """Replace the rows of one partition value; see :meth:`replace_partitions`."""
+        return self.replace_partitions(name, column, df.drop(column).withColumn(column, F.lit(value)), [value])
+
+    def replace_partitions(self, name: str, column: str, df: DataFrame, values: list[str],
+                           note: str | None = None) -> DataFrame:
+        """Replace the rows of some partition values by ``df`` as one step; the others stay as they are stored.
 
-        The partition is cleared even when ``df`` is empty. A table that isn't stored by ``column`` yet is
-        rewritten that way first.
+        A partition is cleared even when ``df`` has no rows for it. A table that isn't stored by ``column`` yet
+        is rewritten that way first.
         """
         version = self._version(name)
         if version is None:
@@ -170,14 +180,15 @@ class Warehouse:
             self.replace(name, self.read(name), partition_by=[column])
         version = self._version(name)
         stored = [part for f in version["folders"] for part in self._partitions(name, f, column)]
-        changed = f"/{column}={value}"
-        folder = self._write(name, df.drop(column), within=changed)
-        self._publish(name, [*(f for f in stored if not f.endswith(changed)), folder], StructType.fromJson(version["schema"]))
+        changed = {f"{column}={value}" for value in values}
+        fresh = self._partitions(name, self._write(name, df, [column]), column)
+        self._publish(name, [*(f for f in stored if f.rsplit("/", 1)[1] not in changed), *fresh],
+                      StructType.fromJson(version["schema"]), note=note)
         return self.read(name)
 
     def _partitions(self, name: str, folder: str, column: str) -> list[str]:
         """The folders of single values of ``column`` that make up a folder."""
-        if f"/{column}=" in folder:
+        if f"/{column}=" in folder:  # a single one
             return [folder]
         return [f"{folder}/{part}" for part in _names(self.spark, f"{self.root}/{name}/{folder}")
                 if part.startswith(f"{column}=")]
