@@ -49,17 +49,26 @@ def test_only_csv_files_are_read(spark):
     assert rejects.count() == 0
 
 
-def test_click_record_rules():
+def test_click_record_rules(spark):
     # Made-up click records; most are deliberately broken.
-    ok = ingest.check_click_record(
-        '{"EVENT_ID":"e2","Timestamp":"2024-01-10T08:00:00+01:00","USER_ID":"12",'
-        '"extra":{"x":[1]},"duration_ms":7}')
-    assert ok[0] is None and ok[1] == "e2" and ok[3] == 12 and ok[6] == 7
-    assert ok[2] == int(dt.datetime(2024, 1, 10, 7, tzinfo=dt.timezone.utc).timestamp() * 1_000_000)
+    fine = ('{"EVENT_ID":"e2","Timestamp":"2024-01-10T08:00:00+01:00","USER_ID":"12",'
+            '"extra":{"x":[1]},"duration_ms":7}')
+    same_time = {f'{{"timestamp":"2024-01-10T{x}"}}' for x in (
+        "07:00Z", "08:00+01", "12:30:00.000+0530", "07:00:00.0000009Z")}
     cases = {
         '{"event_id":"e1"': "json",
         '[1, 2]': "json",
         '{"a":1} trailing': "json",
+        '{"a":1}{"b":2}': "json",
+        '{"a":1},{"b":2}': "json",
+        '{"a":1}] trailing': "json",
+        '{"a":NaN}': "json",
+        '{"a":"\\ud83d"}': "json",
+        '{"a":"\\ude00"}': "json",
+        '{"a":"\\ud83d\\ude00 \\\\ud83d"}': None,
+        '{"a":[{"b":1,"b":2}], "c":{}}': None,
+        '{"user_id":12345678901234567890}': "user_id",
+        '{"duration_ms":7.0}': "duration_ms",
         '{"event_id":"a","Event_Id":"b"}': "duplicate_key",
         '{"event_id":"a","timestamp":"2024-02-30T00:00:00Z"}': "timestamp",
         '{"event_id":"a","timestamp":"2024-01-01T00:00:00"}': "timestamp",
@@ -71,10 +80,13 @@ def test_click_record_rules():
         '{"event_id":7}': "type",
         '{"event_id":"a","page_url":["x"]}': "type",
     }
-    for line, reason in cases.items():
-        assert ingest.check_click_record(line)[0] == reason, line
-    nulls = ingest.check_click_record('{"event_id":null,"user_id":null,"timestamp":null}')
-    assert nulls == (None,) * 7
+    nulls = '{"event_id":null,"user_id":null,"timestamp":null}'
+    lines = [fine, nulls, *same_time, *cases]
+    found = {r.line: r for r in ingest.check_click_json(lines_df(spark, "in/a.json", lines)).collect()}
+    assert {line: found[line].reason for line in cases} == cases
+    assert found[fine][3:] == (None, "e2", dt.datetime(2024, 1, 10, 7), 12, None, None, 7)
+    assert {found[line].timestamp for line in same_time} == {dt.datetime(2024, 1, 10, 7)}
+    assert found[nulls][3:] == (None,) * 7
 
 
 def test_blank_lines_are_skipped(spark):

@@ -9,17 +9,8 @@ every data line exactly once.
 
 from __future__ import annotations
 
-import datetime as dt
-import json
-import re
-
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 # ---------------------------------------------------------------------------
 # Customer CSV
@@ -111,109 +102,58 @@ def parse_customer_csv(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 CLICK_JSON_FIELDS = ["event_id", "timestamp", "user_id", "event_type", "page_url",
                      "duration_ms"]
-_TEXT_FIELDS = ("event_id", "event_type", "page_url")
-_INSTANT = re.compile(
-    r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]+)?)?(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)")
-_DIGITS = re.compile(r"[0-9]+")
-_INT64 = (-(1 << 63), (1 << 63) - 1)
-_EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
-
-CHECKED_JSON = StructType([
-    StructField("reason", StringType()), StructField("event_id", StringType()),
-    StructField("ts_micros", LongType()), StructField("user_id", LongType()),
-    StructField("event_type", StringType()), StructField("page_url", StringType()),
-    StructField("duration_ms", LongType()),
-])
-
-
-class _Object(list):
-    """Key/value pairs of one JSON object, in document order."""
-
-
-def _reject_constant(name: str):
-    raise ValueError(f"not JSON: {name}")
-
-
-def _instant_micros(text: str) -> int | None:
-    if not _INSTANT.fullmatch(text):
-        return None
-    if text.endswith("Z"):
-        text = text[:-1] + "+00:00"
-    try:
-        value = dt.datetime.fromisoformat(text)
-    except ValueError:
-        return None
-    delta = value - _EPOCH
-    return (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds
-
-
-def _whole_number(value) -> int | None:
-    if type(value) is int:
-        number = value
-    elif type(value) is str and _DIGITS.fullmatch(value):
-        number = int(value)
-    else:
-        return None
-    return number if _INT64[0] <= number <= _INT64[1] else None
-
-
-def check_click_record(line: str) -> tuple:
-    """Validate one JSON Lines record and convert its six fields.
-
-    Returns ``(reason, event_id, ts_micros, user_id, event_type, page_url,
-    duration_ms)``; ``reason`` is NULL for a valid record and otherwise names
-    the first failing rule: 'json', 'duplicate_key', 'timestamp', 'user_id',
-    'duration_ms' or 'type'.
+_INSTANT = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]+)?)?"
+            r"(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)$")
+# An escaped half of a character pair without its other half; escaped backslashes are skipped in pairs.
+_HALF_PAIR = (r"(?i)(?<!\\)(?:\\\\)*+\\u(?:d[89ab][0-9a-f]{2}(?!\\ud[c-f])|(?<!\\ud[89ab][0-9a-f]{2}\\u)d[c-f])")
+
+
+def json_objects(rows: DataFrame) -> DataFrame:
+    """Add ``__keys`` and ``__values`` of the JSON object in ``line``, both NULL if it isn't exactly one.
+
+    ``__keys`` are as written, repeats included; ``__values`` maps each to its value. Key names are limited to
+    50,000 characters, and text with half of an escaped character pair is no text.
+    """
+    # In brackets, so that anything behind the object is an error too, unless it starts with a bracket itself.
+    several = F.col("line").rlike(r"\}\s*\]")
+    whole = F.when(several, F.expr("try_parse_json(concat('{\"x\":', line, '}'))").isNotNull()).otherwise(F.lit(True))
+    rows = _computed_once(rows, __doc=F.expr("try_variant_get(try_parse_json(concat('[', line, ']')), '$', 'array<variant>')"))
+    alone = (F.size("__doc") == 1) & whole & ~F.col("line").rlike(_HALF_PAIR)
+    rows = _computed_once(rows, __values=F.when(alone, F.expr("try_variant_get(get(__doc, 0), '$', 'map<string,variant>')")))
+    return rows.withColumn("__keys", F.when(F.col("__values").isNotNull(), F.json_object_keys("line"))).drop("__doc")
+
+
+def with_click_record(rows: DataFrame) -> DataFrame:
+    """Add the six typed fields of the click record in ``line``, and ``reason`` (NULL for a valid record).
+
+    ``reason`` names the first failing rule: 'json', 'duplicate_key', 'timestamp', 'user_id',
+    'duration_ms' or 'type'. The fields of invalid records mean nothing.
     """
-    empty = (None,) * 6
-    try:
-        doc = json.loads(line, object_pairs_hook=_Object, parse_constant=_reject_constant)
-    except (ValueError, RecursionError):
-        return ("json",) + empty
-    if not isinstance(doc, _Object):
-        return ("json",) + empty
-    lowered = [key.lower() for key, _ in doc]
-    if len(set(lowered)) != len(lowered):
-        return ("duplicate_key",) + empty
-    fields = {key: value for key, (_, value) in zip(lowered, doc) if key in CLICK_JSON_FIELDS}
-    ts = fields.get("timestamp")
-    ts_micros = None
-    if ts is not None:
-        ts_micros = _instant_micros(ts) if type(ts) is str else None
-        if ts_micros is None:
-            return ("timestamp",) + empty
-    numbers = {}
-    for name in ("user_id", "duration_ms"):
-        value = fields.get(name)
-        numbers[name] = None if value is None else _whole_number(value)
-        if value is not None and numbers[name] is None:
-            return (name,) + empty
-    for name in _TEXT_FIELDS:
-        value = fields.get(name)
-        if value is not None and type(value) is not str:
-            return ("type",) + empty
-        if value is not None and not value.isascii() and any("\ud800" <= c <= "\udfff" for c in value):
-            return ("json",) + empty  # half of an escaped character pair is no text
-    return (None, fields.get("event_id"), ts_micros, numbers["user_id"],
-            fields.get("event_type"), fields.get("page_url"), numbers["duration_ms"])
-
-
-# Ship this module's code with the UDF, so executors need no installed package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-@F.pandas_udf(CHECKED_JSON)
-def _check_click_records(lines: pd.Series) -> pd.DataFrame:
-    rows = [check_click_record(line) for line in lines]
-    columns = list(zip(*rows)) or [()] * len(CHECKED_JSON)
-    # Typed from the start: a detour over floats would round large ids beside a NULL.
-    return pd.DataFrame({f.name: pd.array(values, dtype="Int64" if f.dataType == LongType() else "object")
-                         for f, values in zip(CHECKED_JSON, columns)})
-
-
-def click_record_check(line: Column) -> Column:
-    """The check result struct of :func:`check_click_record` for a line column."""
-    return _check_click_records(line)
+    columns = rows.columns
+    keys = F.transform("__keys", F.lower)
+    unique = F.size(keys) == F.size(F.array_distinct(keys))
+    rows = _computed_once(json_objects(rows), __unique=unique)
+    lowered = F.when(F.col("__unique"), F.transform_keys("__values", lambda k, _: F.lower(k)))
+    rows = _computed_once(rows, __fields=lowered)
+    value = {name: F.element_at("__fields", name) for name in CLICK_JSON_FIELDS}
+    rows = _computed_once(rows, **{f"__type_{name}": F.nullif(F.schema_of_variant(v), F.lit("VOID")) for name, v in value.items()},
+                          **{f"__text_{name}": F.try_variant_get(v, "$", "string") for name, v in value.items()})
+    kind, text = (lambda name: F.col(f"__type_{name}")), (lambda name: F.col(f"__text_{name}"))
+    number = lambda name: F.when((kind(name) == "BIGINT") | (kind(name) == "STRING") & text(name).rlike("^[0-9]+$"),
+                                 text(name).try_cast("bigint"))
+    # Spark wants seconds, and the minutes of an offset behind a colon.
+    zoned = text("timestamp")
+    for short, full in ((r"^(.{16})(?!:)", "$1:00"), (r"([+-]\d\d)$", "$1:00"), (r"([+-]\d\d)(\d\d)$", "$1:$2")):
+        zoned = F.regexp_replace(zoned, short, full)
+    instant = F.when((kind("timestamp") == "STRING") & text("timestamp").rlike(_INSTANT), zoned.try_cast("timestamp"))
+    rows = _computed_once(rows, timestamp=instant, user_id=number("user_id"), duration_ms=number("duration_ms"),
+                          **{name: text(name) for name in ("event_id", "event_type", "page_url")})
+    wrong = lambda name: kind(name).isNotNull() & F.col(name).isNull()
+    not_text = [kind(name).isNotNull() & (kind(name) != "STRING") for name in ("event_id", "event_type", "page_url")]
+    reason = (F.when(F.col("__values").isNull(), "json").when(~F.col("__unique"), "duplicate_key")
+              .when(wrong("timestamp"), "timestamp").when(wrong("user_id"), "user_id")
+              .when(wrong("duration_ms"), "duration_ms").when(not_text[0] | not_text[1] | not_text[2], "type"))
+    return rows.select(*columns, reason.alias("reason"), *CLICK_JSON_FIELDS)
 
 
 def blank_line(c: Column | str = "line") -> Column:
@@ -224,16 +164,11 @@ def blank_line(c: Column | str = "line") -> Column:
 
 def check_click_json(lines: DataFrame) -> DataFrame:
     """Every non-blank landed line with its check result columns."""
-    checked = (lines.where(~blank_line("line"))
-               .select("file_path", "line_no", "line",
-                       _check_click_records(F.col("line")).alias("__c")))
-    return checked.select("file_path", "line_no", "line", "__c.*")
+    return with_click_record(lines.where(~blank_line("line")).select("file_path", "line_no", "line"))
 
 
 def valid_click_records(checked: DataFrame) -> DataFrame:
-    return checked.where(F.col("reason").isNull()).select(
-        "event_id", F.timestamp_micros("ts_micros").alias("timestamp"), "user_id",
-        "event_type", "page_url", "duration_ms")
+    return checked.where(F.col("reason").isNull()).select(*CLICK_JSON_FIELDS)
 
 
 def rejected_click_records(checked: DataFrame) -> DataFrame:

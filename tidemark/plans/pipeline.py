@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import features as feature_ops
 from tidemark.operators import ingest, merge
+from tidemark.operators.landed_schema import CLICK_TYPES, key_types
 from tidemark.plans import features as feature_jobs
 from tidemark.plans import load
 from tidemark.plans.clock import resolve, to_day
@@ -72,6 +73,11 @@ def click_json_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wh.replace("clickstream_rejects", rejects)
 
 
+def clickstream_schema_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys and types in the landed clickstream files, against the expected ones."""
+    return key_types(read_table(spark, tables_dir, "click_json"), CLICK_TYPES)
+
+
 # -- checks and merges ------------------------------------------------------
 
 def dq_suite_run(spark: SparkSession, tables_dir: str, run_ts=None) -> DataFrame:

@@ -8,12 +8,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job needs: instants are compared and bucketed in UTC, and
-# adaptive execution re-plans joins and partition counts from runtime sizes.
+# adaptive execution re-plans joins and partition counts from runtime sizes. JSON
+# objects inside a record may repeat a key; the record itself is checked for that.
 JOB_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
