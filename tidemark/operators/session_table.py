@@ -16,7 +16,9 @@ from tidemark.functions.text import clean_event_type
 from tidemark.functions.time import elapsed_seconds
 from tidemark.operators.events import SESSION_GAP_SECONDS, session_events
 
-OPEN = "open"  # the part of sessions that may still go on; the others lie by day of their start
+# The part of sessions that may still go on; the others lie by month of their start, because late events
+# reach most days of the last weeks anyway.
+OPEN = "open"
 VALUES = ["user_id", "session_start", "session_end", "events", "purchases", "first_event_id", "landing_url"]
 GAP = dt.timedelta(seconds=SESSION_GAP_SECONDS)
 
@@ -49,7 +51,7 @@ def with_part(sessions: DataFrame, load_date: Column) -> DataFrame:
     """Add the load that closed each session (NULL while it is open) and the part that stores it."""
     return (sessions.select(*VALUES, load_date.alias("load_date"))
             .withColumn("part", F.when(F.col("load_date").isNull(), OPEN)
-                        .otherwise(F.to_date("session_start").cast("string"))))
+                        .otherwise(F.date_format("session_start", "yyyy-MM"))))
 
 
 def first_table(deduped: DataFrame, loads: list[tuple[dt.date, dt.datetime]]) -> DataFrame:
@@ -59,22 +61,22 @@ def first_table(deduped: DataFrame, loads: list[tuple[dt.date, dt.datetime]]) ->
     return with_part(summarise(deduped), F.array_min(closed).day)
 
 
-def changed_sessions(table: DataFrame, new_events: DataFrame, load: dt.date, latest: dt.datetime) -> tuple[DataFrame, DataFrame]:
-    """What a load changes: the stored sessions it takes out, and the rows that replace them.
-
-    ``new_events`` are the de-duplicated events of the load and ``latest`` its latest ``created_at``. Stored
-    sessions within the gap of a new one are merged with it; open ones may close by the passing of time.
-    """
-    fresh = summarise(new_events).select(*VALUES)
+def outdated_sessions(table: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Stored sessions that a load may change: those within the gap of one of its own, and all open ones."""
     bounds = fresh.select(F.col("user_id").alias("__user"), (F.col("session_start") - GAP).alias("__from"),
                           (F.col("session_end") + GAP).alias("__to"))
     near = table.join(bounds, (F.col("user_id") == F.col("__user")) & (F.col("session_end") >= F.col("__from"))
                       & (F.col("session_start") <= F.col("__to")), "left_semi")
-    waiting = table.where(F.col("part") == OPEN)
-    untouched = waiting.join(near.select("user_id", "session_start"), ["user_id", "session_start"], "left_anti")
-    rows = merge_near(fresh.unionByName(near.select(*VALUES))).unionByName(untouched.select(*VALUES))
-    closed = F.lit(latest) > F.col("session_end") + GAP
-    return near.unionByName(untouched), with_part(rows, F.when(closed, F.lit(load)))
+    return near.where(F.col("part") != OPEN).unionByName(table.where(F.col("part") == OPEN))
+
+
+def renewed_sessions(outdated: DataFrame, fresh: DataFrame, load: dt.date, latest: dt.datetime) -> DataFrame:
+    """What replaces the outdated sessions after the load of a date; ``latest`` is its latest ``created_at``.
+
+    Open sessions may close by the passing of time alone.
+    """
+    merged = merge_near(fresh.select(*VALUES).unionByName(outdated.select(*VALUES)))
+    return with_part(merged, F.when(F.lit(latest) > F.col("session_end") + GAP, F.lit(load)))
 
 
 def closed_sessions(table: DataFrame) -> DataFrame:

@@ -46,11 +46,11 @@ def refresh_session_table(wh: Warehouse, until: dt.date | None = None) -> DataFr
         rows = new.where(F.to_date("created_at") == F.lit(day))
         before = facts.where(F.col("created_at") <= F.lit(dt.datetime.fromisoformat(wh.note(SESSIONS))))
         events = dedup_events(rows.join(ids_stored(before, rows, "event_id"), "event_id", "left_anti"))
+        fresh = wh.replace("_fresh_sessions", session_table.summarise(events))
         table = wh.read(SESSIONS)
-        old, changed = session_table.changed_sessions(table, events, day, latest)
-        changed = wh.replace("_changed_sessions", changed)
-        old = wh.replace("_outdated_sessions", old)
-        # One value for each day with a change.
+        old = wh.replace("_outdated_sessions", session_table.outdated_sessions(table, fresh))
+        changed = wh.replace("_renewed_sessions", session_table.renewed_sessions(old, fresh, day, latest))
+        # One value for each month with a change.
         parts = [r.part for r in changed.select("part").union(old.select("part")).distinct().collect()]
         kept = table.where(F.col("part").isin(parts)).join(
             old.select("user_id", "session_start"), ["user_id", "session_start"], "left_anti")
