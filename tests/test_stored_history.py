@@ -7,9 +7,10 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tidemark.operators import ingest, reports
+from tidemark.operators.baskets import viewed_together
 from tidemark.operators.customer_history import customer_versions
 from tidemark.operators.landed_schema import CLICK_TYPES, key_types
-from tidemark.plans.stored_history import refresh_session_table
+from tidemark.plans.stored_history import refresh_session_table, restate_summary
 from tidemark.schemas import TABLES
 from tidemark.sources.warehouse import Warehouse
 
@@ -100,3 +101,27 @@ def test_the_loads_run_without_python_workers(spark):
     for df in (*ingest.parse_click_json(lines), *ingest.parse_customer_csv(lines)):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "EvalPython" not in plan and "MapIn" not in plan
+
+
+def test_only_days_whose_figures_change_are_written_again(spark, scratch):
+    wh, schema = Warehouse(spark, scratch), TABLES["click_facts"]
+    wh.append("click_facts", spark.createDataFrame([event("a", 1, at(1), 5), event("b", 1, at(2), 5, None)], schema))
+    wh.replace("daily_engagement_summary", reports.daily_engagement_summary(wh.read("click_facts")), partition_by=["event_date"])
+    files = lambda: {f.rsplit("/", 1)[1] for f in wh.read("daily_engagement_summary").inputFiles() if "event_date=2024-03-01" in f}
+    untouched = files()
+    # One more event of a known user, one of a new type, and a copy that says nothing new.
+    new = spark.createDataFrame([event("c", 1, at(2, 1), 6, None, 4), event("d", None, at(3), 6, " Click", None), event("d", None, at(3), 6, " Click", None)], schema)
+    wh.append("click_facts", new)
+    rows = {tuple(r) for r in restate_summary(wh, new).collect()}
+    assert rows == {(dt.date(2024, 3, 2), None, 1, 2, 1, 1, 1, 5), (dt.date(2024, 3, 3), "click", 0, 1, 0, 0, None, None)}
+    assert files() == untouched and wh.read("daily_engagement_summary").count() == 3
+    assert restate_summary(wh, new).count() == 0
+
+
+def test_large_baskets_are_paired_in_chunks(spark):
+    baskets = [(1, at(1).date(), p) for p in "abcdefg"] + [(2, at(1).date(), p) for p in "ab"] + [(1, at(2).date(), p) for p in "az"]
+    table = spark.createDataFrame(baskets, "user_id long, day date, product string")
+    found = {(r.product, r.related_rank): tuple(r)[2:] for r in viewed_together(table, top=3, chunk=2).collect()}
+    assert [found["a", k] for k in (1, 2, 3)] == [("b", 2, 2 / 3), ("c", 1, 1 / 3), ("d", 1, 1 / 3)]
+    assert found["b", 1] == ("a", 2, 1.0) and found["z", 1] == ("a", 1, 1.0) and ("z", 2) not in found
+    assert len(found) == 7 * 3 + 1

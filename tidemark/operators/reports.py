@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.text import clean_event_type, clean_region, page_path, url_param, url_path
 from tidemark.functions.time import MICROS_PER_DAY, elapsed_days, elapsed_hours, utc_midnight
+from tidemark.operators.baskets import PRODUCT_PATH
 from tidemark.operators.events import exact_rank, first_of
 from tidemark.session import shared_dir, stored
 
@@ -242,15 +243,15 @@ def duration_quantiles(deduped: DataFrame, accuracy: int = 10_000) -> DataFrame:
                     F.col("__q")[2].cast("bigint").alias("p99")))
 
 
-_PRODUCT_PATH = r"^/p/([^/]+)/([^/]+)$"
+
 
 
 def product_views_by_category(deduped: DataFrame) -> DataFrame:
     path = url_path("page_url")
-    products = (deduped.where(F.col("page_url").isNotNull() & path.rlike(_PRODUCT_PATH))
+    products = (deduped.where(F.col("page_url").isNotNull() & path.rlike(PRODUCT_PATH))
                 .select("user_id", _etype().alias("__type"),
-                        F.regexp_extract(path, _PRODUCT_PATH, 1).alias("category"),
-                        F.regexp_extract(path, _PRODUCT_PATH, 2).alias("product")))
+                        F.regexp_extract(path, PRODUCT_PATH, 1).alias("category"),
+                        F.regexp_extract(path, PRODUCT_PATH, 2).alias("product")))
     is_view = F.col("__type") == PAGE_VIEW
     per_product = products.groupBy("category", "product").agg(F.count_if(is_view).alias("__views"))
     top = (per_product.where(F.col("__views") > 0).groupBy("category")

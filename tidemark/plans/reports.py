@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.operators import baskets
 from tidemark.operators import events as ev
 from tidemark.operators import features as feat
 from tidemark.operators import graph, models
@@ -20,6 +21,7 @@ from tidemark.operators import quality
 from tidemark.operators import reports as rep
 from tidemark.plans.clock import resolve, to_day
 from tidemark.plans.pipeline import open_warehouse, stored_tables
+from tidemark.session import stored
 
 
 def _facts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,8 +77,8 @@ def daily_engagement_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Events, users and duration per day and event type, stored partitioned by day."""
     wh = open_warehouse(spark, tables_dir, "daily-engagement-summary")
     summary = rep.daily_engagement_summary(_deduped(spark, tables_dir))
-    stored = wh.replace("daily_engagement_summary", summary, partition_by=["event_date"])
-    return stored.select(*summary.columns)
+    written = wh.replace("daily_engagement_summary", summary, partition_by=["event_date"])
+    return written.select(*summary.columns)
 
 
 def engagement_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -151,6 +153,12 @@ def product_views_by_category(spark: SparkSession, tables_dir: str) -> DataFrame
     return rep.product_views_by_category(_deduped(spark, tables_dir))
 
 
+def products_viewed_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten products most often viewed by the same users on the same day, for every product."""
+    deduped = _deduped(spark, tables_dir)
+    return baskets.viewed_together(stored(baskets.daily_baskets(deduped, rep.crawler_detection(deduped)), "baskets"))
+
+
 def search_terms_top(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The twenty most frequent search terms per month."""
     return rep.search_terms_top(_deduped(spark, tables_dir))

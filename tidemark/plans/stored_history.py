@@ -1,4 +1,4 @@
-"""Jobs that keep derived history tables up to date: closed sessions and customer versions."""
+"""Jobs that keep derived tables up to date: closed sessions, customer versions and the daily summary."""
 
 from __future__ import annotations
 
@@ -11,6 +11,9 @@ from tidemark.operators import ingest, session_table
 from tidemark.operators.customer_history import customer_versions
 from tidemark.operators.events import dedup_events
 from tidemark.operators.merge import ids_stored
+from tidemark.operators.reports import daily_engagement_summary
+from tidemark.plans import load
+from tidemark.plans.clock import resolve
 from tidemark.plans.pipeline import open_warehouse
 from tidemark.sources.warehouse import Warehouse
 
@@ -71,6 +74,47 @@ def session_table_daily(spark: SparkSession, tables_dir: str, daily_loads: int =
     return refresh_session_table(wh)
 
 
+def restate_summary(wh: Warehouse, new_rows: DataFrame) -> DataFrame:
+    """Bring the stored ``daily_engagement_summary`` up to newly inserted fact rows; returns what changed.
+
+    Only days with new events are computed again, from the rows of the events that have a copy on such a day; only
+    days whose figures change are written. Without new rows nothing is.
+    """
+    rows = new_rows.where(F.col("event_time").isNotNull())
+    days = [r.day for r in rows.select(F.to_date("event_time").alias("day")).distinct().collect()]
+    summary, facts = wh.read("daily_engagement_summary"), wh.read("click_facts")
+    # Conflicting copies of an event can lie on several days, and which one counts depends on all of them.
+    touched = facts.where(F.to_date("event_time").isin(days)).select("event_id").distinct()
+    fresh = daily_engagement_summary(dedup_events(facts.join(touched, "event_id", "left_semi")))
+    fresh = wh.replace("_fresh_summary", fresh.where(F.col("event_date").isin(days)))
+    keys, values = ["event_date", "event_type"], ["events", "users", "total_duration_ms"]
+    before = summary.where(F.col("event_date").isin(days)).select(*keys, *[F.col(c).alias(f"{c}_before") for c in values])
+    same_key = (before.event_date == fresh.event_date) & before.event_type.eqNullSafe(fresh.event_type)
+    figures = [c for v in values for c in (
+        (F.col(f"{v}_before") if v == "total_duration_ms" else F.coalesce(f"{v}_before", F.lit(0))).alias(f"{v}_before"),
+        fresh[v].alias(f"{v}_after"))]
+    compared = fresh.join(before, same_key, "left").select(*[fresh[k] for k in keys], *figures)
+    differs = [~F.col(f"{v}_before").eqNullSafe(F.col(f"{v}_after")) for v in values]
+    changes = wh.replace("_summary_changes", compared.where(differs[0] | differs[1] | differs[2]))
+    changed = [r.event_date for r in changes.select("event_date").distinct().collect()]
+    if changed:
+        wh.replace_partitions("daily_engagement_summary", "event_date", fresh.where(F.col("event_date").isin(changed)),
+                              [day.isoformat() for day in changed])
+    return changes
+
+
+def summary_restatement(spark: SparkSession, tables_dir: str, run_ts=None) -> DataFrame:
+    """Old and new daily engagement figures where the landed clickstream files change them."""
+    wh = open_warehouse(spark, tables_dir, "summary-restatement")
+    run_ts, _ = resolve(wh, run_ts)
+    wh.replace("daily_engagement_summary", daily_engagement_summary(dedup_events(wh.read("click_facts"))),
+               partition_by=["event_date"])
+    with load.Audit(wh) as audit:
+        load.load_clickstream(wh, audit)
+        load.insert_facts(wh, audit, run_ts)
+    return restate_summary(wh, wh.read("_new_click_facts"))
+
+
 def customer_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dated versions of every customer's attributes, from the dimension and the landed files, as a stored table."""
     wh = open_warehouse(spark, tables_dir, "customer-history")
