@@ -243,9 +243,6 @@ def duration_quantiles(deduped: DataFrame, accuracy: int = 10_000) -> DataFrame:
                     F.col("__q")[2].cast("bigint").alias("p99")))
 
 
-
-
-
 def product_views_by_category(deduped: DataFrame) -> DataFrame:
     path = url_path("page_url")
     products = (deduped.where(F.col("page_url").isNotNull() & path.rlike(PRODUCT_PATH))
