@@ -18,6 +18,14 @@ from tidemark.llm.quality_rules import judge_documents
 from tidemark.llm.queries import PACKING_TOKENIZER, held_out, tokenizer_file
 
 
+def unused(docs: DataFrame, name: str) -> str:
+    """A column name like ``name`` that the documents don't have."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def row_key(docs: DataFrame) -> Column:
     """A key that only copies of a whole row share, also for rows without an id."""
     return F.xxhash64(*docs.columns)
@@ -28,10 +36,10 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     Documents without an id get their row key as one, so that later stages and readers can name them.
     """
-    keyed = docs.withColumn("row_key", row_key(docs))
-    kept = judge_documents(keyed.withColumn("doc_id", F.col("row_key"))).where("kept").select(F.col("doc_id").alias("row_key"))
-    return (keyed.join(kept, "row_key", "left_semi").withColumn("doc_id", F.coalesce("doc_id", "row_key"))
-            .select(docs.columns))
+    key = unused(docs, "row_key")
+    keyed = docs.withColumn(key, row_key(docs))
+    kept = judge_documents(keyed.withColumn("doc_id", F.col(key))).where("kept").select(F.col("doc_id").alias(key))
+    return keyed.join(kept, key, "left_semi").withColumn("doc_id", F.coalesce("doc_id", key)).select(docs.columns)
 
 
 def apply_quality_ranking(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,17 +50,20 @@ def apply_quality_ranking(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(~held_out(F.col("doc_id")))
     model = fit_preferences(spark.read.parquet(f"{sf_dir}/documents.parquet"), labels)
-    return score_documents(docs, model).where(F.col("quality_score") >= model.cut).select(docs.columns)
+    own = unused(docs, "own_quality_score")  # an input column of the score's name comes back unchanged
+    scored = score_documents(docs.withColumnRenamed("quality_score", own), model).where(F.col("quality_score") >= model.cut)
+    return scored.drop("quality_score").withColumnRenamed(own, "quality_score").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of every group that shares 80% of its five-word shingles, and one row of it."""
-    keyed = docs.withColumn("row_key", row_key(docs))
-    groups = similar_groups(keyed.withColumn("doc_id", F.col("row_key"))).select(F.col("doc_id").alias("row_key"), "component_id")
-    rank = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
-    first = (groups.join(keyed.select("row_key", "doc_id"), "row_key").groupBy("component_id")
-             .agg(F.min(rank)["row_key"].alias("row_key")).select("row_key"))
-    return keyed.join(first, "row_key").dropDuplicates(["row_key"]).select(docs.columns)
+    key = unused(docs, "row_key")
+    keyed = docs.withColumn(key, row_key(docs))
+    groups = similar_groups(keyed.withColumn("doc_id", F.col(key))).select(F.col("doc_id").alias(key), "component_id")
+    rank = F.struct(F.col("doc_id").isNull(), "doc_id", key)
+    first = (groups.join(keyed.select(key, "doc_id"), key).groupBy("component_id")
+             .agg(F.min(rank)[key].alias(key)).select(key))
+    return keyed.join(first, key).dropDuplicates([key]).select(docs.columns)
 
 
 def apply_source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,11 +71,12 @@ def apply_source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Copies of a row are taken as often as the mix takes all of them together.
     """
-    keyed = docs.withColumn("row_key", row_key(docs))
-    taken = (mix_sources(keyed.withColumn("doc_id", F.col("row_key"))).where(F.col("copies") > 0)
-             .groupBy(F.col("doc_id").alias("row_key")).agg(F.sum("copies").alias("times")))
-    return (keyed.join(taken, "row_key").dropDuplicates(["row_key"])
-            .withColumn("times", F.explode(F.sequence(F.lit(1).cast("long"), F.col("times")))).select(docs.columns))
+    key, times = unused(docs, "row_key"), unused(docs, "times")
+    keyed = docs.withColumn(key, row_key(docs))
+    taken = (mix_sources(keyed.withColumn("doc_id", F.col(key))).where(F.col("copies") > 0)
+             .groupBy(F.col("doc_id").alias(key)).agg(F.sum("copies").alias(times)))
+    return (keyed.join(taken, key).dropDuplicates([key])
+            .withColumn(times, F.explode(F.sequence(F.lit(1).cast("long"), F.col(times)))).select(docs.columns))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
