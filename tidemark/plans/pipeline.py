@@ -193,6 +193,6 @@ def feature_versioning(spark: SparkSession, tables_dir: str, as_of=None, run_ts=
 
 
 def clean_event_base(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored one-row-per-event-id click table, built or extended incrementally."""
+    """The stored one-row-per-event-id click table, built from the whole fact."""
     wh = open_warehouse(spark, tables_dir, "clean-event-base")
     return load.refresh_clean_events(wh)
