@@ -46,6 +46,14 @@ def _computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(F.struct(*[c.alias(name) for name, c in columns.items()]))))
 
 
+def csv_fields(lines: DataFrame, count: int) -> DataFrame:
+    """Add the first fields of each CSV line as ``field_1`` and so on, also of lines with wrong quoting."""
+    text = F.regexp_replace("line", "\r$", "")
+    split = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(f",({_CSV_FIELD})"), F.lit(1))
+    rows = _computed_once(lines, __fields=split)
+    return rows.select(*lines.columns, *[_field(F.col("__fields"), i).alias(f"field_{i + 1}") for i in range(count)])
+
+
 def parse_date_text(text: Column) -> Column:
     """A real calendar date written yyyy/MM/dd or yyyy-MM-dd; NULL otherwise."""
     return (F.when(text.rlike(_SLASH_DATE), F.try_to_date(text, "yyyy/MM/dd"))

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import features as feature_ops
 from tidemark.operators import ingest, merge
+from tidemark.operators.behaviour import behaviour_features as customer_behaviour
+from tidemark.operators.events import dedup_events
 from tidemark.operators.landed_schema import CLICK_TYPES, key_types
 from tidemark.plans import features as feature_jobs
 from tidemark.plans import load
@@ -192,6 +194,14 @@ def feature_versioning(spark: SparkSession, tables_dir: str, as_of=None, run_ts=
     return feature_jobs.publish_versions(wh, _feature_day(wh, as_of), run_ts)
 
 
+def behaviour_features(spark: SparkSession, tables_dir: str, as_of: dt.date | str = "2024-07-01") -> DataFrame:
+    """The day's recent sessions, cart adds and preferred product category of every customer, as a stored table."""
+    wh, day = open_warehouse(spark, tables_dir, "behaviour-features"), to_day(as_of)
+    rows = customer_behaviour(wh.read("customer_dim"), dedup_events(wh.read("click_facts")), day)
+    table = wh.replace_partition("behaviour_features", "feature_date", day.isoformat(), rows)
+    return table.where(F.col("feature_date") == F.lit(day))
+
+
 def clean_event_base(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored one-row-per-event-id click table, built from the whole fact."""
     wh = open_warehouse(spark, tables_dir, "clean-event-base")

@@ -13,8 +13,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import baskets
+from tidemark.operators import baskets, tracking
 from tidemark.operators import events as ev
+from tidemark.operators.behaviour import features_before_events
+from tidemark.operators.ingest import check_click_json
 from tidemark.operators import features as feat
 from tidemark.operators import graph, models
 from tidemark.operators import quality
@@ -378,3 +380,21 @@ def purchase_propensity(spark: SparkSession, tables_dir: str, cutoff="2024-06-01
     labelled = models.purchase_labels(deduped, day)
     features = models.user_history_features(deduped, day, labelled)
     return models.fit_and_score(features, "purchase_score")
+
+
+def point_in_time_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each click event with its customer's stored features from before that day, as training data for models."""
+    return features_before_events(_deduped(spark, tables_dir), stored_tables(spark, tables_dir).read("feature_snapshots"))
+
+
+# -- click tracking -----------------------------------------------------------
+
+def event_volume_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each day's events of each type against the four weeks before, to notice broken or doubled tracking."""
+    return tracking.event_volumes(_deduped(spark, tables_dir))
+
+
+def resent_event_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored events that the source sent again with other values, which no load takes over."""
+    lines = stored_tables(spark, tables_dir).read("click_json")
+    return tracking.resent_differences(check_click_json(lines), _facts(spark, tables_dir))

@@ -53,6 +53,10 @@ FEATURE_VERSIONS = _schema(
     ("feature_name", StringType()), ("version", IntegerType()), ("description", StringType()),
     ("transformation_summary", StringType()), ("registered_at", TimestampType()))
 
+BEHAVIOUR_FEATURES = _schema(
+    ("customer_id", StringType()), ("feature_date", DateType()), ("sessions_last_30d", LongType()),
+    ("cart_adds_90d", LongType()), ("preferred_category", StringType()))
+
 RUN_LOG = _schema(
     ("log_id", LongType()), ("log_timestamp", TimestampType()), ("log_level", StringType()),
     ("step_name", StringType()), ("message", StringType()), ("records_loaded", LongType()),
@@ -75,6 +79,7 @@ TABLES = {
     "feature_registry": FEATURE_REGISTRY,
     "feature_snapshots_versioned": FEATURE_SNAPSHOTS_VERSIONED,
     "feature_versions": FEATURE_VERSIONS,
+    "behaviour_features": BEHAVIOUR_FEATURES,
     "run_log": RUN_LOG,
     "dq_log": DQ_LOG,
     "signup_csv": LANDED_LINES,
