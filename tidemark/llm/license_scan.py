@@ -1,7 +1,8 @@
-"""Detection of licence notices by wording and conditional compression.
+"""Detection of licence notices by conditional compression.
 
-A notice is found where a text has the words of a known one, however its lines are wrapped. Of several that
-fit, the longest counts; how much smaller the text gets with the notice as the dictionary decides between equals.
+A candidate block is a passage that opens like some known notice. It is compressed once with each notice as the
+dictionary, and the notices are ranked by the bytes that they save. In that order their exact wording is compared with
+the block, however its lines are wrapped, until one fits; none is left out.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from collections.abc import Iterator
 from difflib import SequenceMatcher
 from itertools import accumulate
 
-import pandas as pd
+import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ FREE_WORDS = frozenset("a an and by is are be the this these that work works fil
 CANDIDATE = r"(?i)licen[sc]e|copyright|released\s+under"
 PART_END = re.compile(r"(?<=[.!?])\s+|\n\s*")
 FIELD = "{}"
+BLOCK_CHARS = 2000  # of a passage, compressed to rank notices; wordings are compared beyond it
 
 
 def wording(text: str) -> list[str]:
@@ -46,24 +48,31 @@ def differences(notice: str, block: str) -> list[str]:
             for sign, ws in (("-", a[i:j]), ("+", b[k:m])) for w in ws]
 
 
+ANY_WORDS = r"(?:\S+ ){0,15}?"  # what a field stands for
+
+
 class NoticeMatcher:
     """Finds known notices in texts."""
 
     def __init__(self, notices: dict[str, list[str]]):
         self.plain = zstandard.ZstdCompressor(level=3)
-        self.by_first: dict[str, list[tuple[re.Pattern, str, str]]] = {}
+        self.known: list[tuple[re.Pattern, str, str]] = []
         self.given: dict[str, zstandard.ZstdCompressor] = {}
+        openings = set()
         for name, wordings in notices.items():
             for notice in wordings:
                 fixed = [naming(x) for x in notice.split(FIELD)]
-                pattern = re.compile(r"(?:\S+ ){0,15}?".join(map(re.escape, fixed)))
-                self.by_first.setdefault(fixed[0].partition(" ")[0], []).append((pattern, name, notice))
+                pattern = re.compile(ANY_WORDS.join(map(re.escape, fixed)))
+                self.known.append((pattern, name, notice))
+                first = re.escape(" ".join(next(filter(None, fixed)).split()[:2]) + " ")
+                openings.add(first if fixed[0] else ANY_WORDS + first)
+                data = zstandard.ZstdCompressionDict(notice.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+                data.precompute_compress(level=3)
+                self.given[notice] = zstandard.ZstdCompressor(dict_data=data)
+        self.opening = re.compile("|".join(sorted(openings)))
 
     def saved(self, notice: str, block: str) -> int:
         """Bytes that the notice as dictionary saves when the block is compressed."""
-        if notice not in self.given:
-            self.given[notice] = zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(
-                notice.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT))
         raw = block.encode()
         return len(self.plain.compress(raw)) - len(self.given[notice].compress(raw))
 
@@ -83,29 +92,23 @@ class NoticeMatcher:
         whole, ends = "".join(names), {begins[k + 1]: k for k, part in enumerate(names) if part}
         k = 0
         while k < len(parts):
-            found = []
-            if names[k]:
-                first = names[k].partition(" ")[0]
-                for pattern, name, notice in (*self.by_first.get(first, ()), *self.by_first.get("", ())):
+            if names[k] and self.opening.match(whole, begins[k]):
+                passage = text[parts[k][0]:parts[k][0] + BLOCK_CHARS]
+                for pattern, name, notice in sorted(self.known, key=lambda x: -self.saved(x[2], passage)):
                     m = pattern.match(whole, begins[k])
-                    if m and notice.endswith(FIELD):
-                        found.append((bisect_left(begins, m.end()) - 1, name, notice))
-                    elif m and m.end() in ends:
-                        found.append((ends[m.end()], name, notice))
-            if found:
-                last = max(found)[0]
-                a, b = k, last
-                while a and parts[a - 1][2] and not names[a - 1] and wording(text[slice(*parts[a - 1][:2])]):
-                    a -= 1
-                while parts[b][2] and not names[b + 1] and wording(text[slice(*parts[b + 1][:2])]):
-                    b += 1
-                block = text[parts[a][0]:parts[b][1]]
-                if re.search(CANDIDATE, block):
-                    changed, gain, name = min(
-                        ((differences(notice, block), -self.saved(notice, block), name)
-                         for end, name, notice in found if end == last), key=lambda x: (len(x[0]), *x[1:]))
-                    yield name, parts[a][0], block, -gain, changed
-                    k = b
+                    last = m and (bisect_left(begins, m.end()) - 1 if notice.endswith(FIELD) else ends.get(m.end()))
+                    if last is None:
+                        continue
+                    a, b = k, last
+                    while a and parts[a - 1][2] and not names[a - 1] and wording(text[slice(*parts[a - 1][:2])]):
+                        a -= 1
+                    while parts[b][2] and not names[b + 1] and wording(text[slice(*parts[b + 1][:2])]):
+                        b += 1
+                    block = text[parts[a][0]:parts[b][1]]
+                    if re.search(CANDIDATE, block):
+                        yield name, parts[a][0], block, self.saved(notice, block), differences(notice, block)
+                        k = b
+                        break
             k += 1
 
 
@@ -115,19 +118,24 @@ def scan_licenses(docs: DataFrame, notices: dict[str, list[str]] | None = None)
     ``docs`` needs ``doc_id, text``; ``notices`` has the wordings of each licence, by default those of
     :func:`common_notices`. A notice counts if it differs from a known wording in free words and fields alone and
     speaks of a licence or copyright. A full text that was changed is found by its title. NULL and
-    empty texts have none; repeated rows are scanned one by one.
+    empty texts have none; repeated rows are scanned one by one, and so are rows without an id.
 
     Returns one row per notice found: ``doc_id, license_id, start`` (characters before the block) ``, block,
     bytes_saved, differences``.
     """
     notices = notices or common_notices()
 
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    fields = [("doc_id", pa.int64()), ("license_id", pa.string()), ("start", pa.int64()), ("block", pa.string()),
+              ("bytes_saved", pa.int64()), ("differences", pa.list_(pa.string()))]
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matcher = NoticeMatcher(notices)
         for batch in batches:
-            rows = [(doc_id, *found) for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True)
-                    for found in matcher.find(text)]
-            yield pd.DataFrame(rows, columns=["doc_id", "license_id", "start", "block", "bytes_saved", "differences"])
+            rows = [(doc_id.as_py(), *found) for doc_id, text in zip(*batch.columns, strict=True)
+                    for found in matcher.find(text.as_py())]
+            columns = list(zip(*rows)) or [[]] * len(fields)
+            yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, (_, kind) in zip(columns, fields, strict=True)],
+                                             names=[name for name, _ in fields])
 
-    return docs.select("doc_id", "text").where(F.col("doc_id").isNotNull() & F.col("text").rlike(CANDIDATE)).mapInPandas(
+    return docs.select("doc_id", "text").where(F.col("text").rlike(CANDIDATE)).mapInArrow(
         scan, "doc_id long, license_id string, start long, block string, bytes_saved long, differences array<string>")
