@@ -24,21 +24,34 @@ COMMON_WORDS = {
 SYMBOLS = "[#*$%&|<>]"
 
 
-def _repeated_window_words(text_words: str) -> str:
-    """Words covered by three-word windows that occur at least twice in the text.
+def repeated_window_words(text_words: str, hash_bits: int = 64) -> str:
+    """SQL for the words covered by three-word windows that occur at least twice in the text.
 
     Each window becomes one long: the upper bits of its hash, then its position in
-    just as many low bits as the text needs. After one sort, equal windows are
+    just as many low bits as the text needs. After one sort, windows with equal hashes are
     neighbours and the positions are still at hand, so the cost is n log n
-    also for very long texts.
+    also for very long texts. Windows are equal if their words are; where neighbours with one hash differ, all others
+    with it are compared. ``hash_bits`` only changes how often that happens.
     """
     bits = f"length(bin(size({text_words})))"
+    window = f"xxhash64({text_words}[i], {text_words}[i + 1], {text_words}[i + 2])"
+    window = window if hash_bits == 64 else f"shiftleft({window}, {64 - hash_bits})"
     windows = (f"if(size({text_words}) < 3, array(), transform(sequence(0, size({text_words}) - 3), i -> "
-               f"coalesce(shiftleft(shiftright(xxhash64({text_words}[i], {text_words}[i + 1], "
-               f"{text_words}[i + 2]), {bits}), {bits}) + i, 0L)))")
-    same = "shiftright(s[{}], b) = shiftright(x, b)"
-    repeated = (f"filter(s, (x, k) -> (k + 1 < size(s) AND {same.format('k + 1')}) "
-                f"OR (k > 0 AND {same.format('k - 1')}))")
+               f"coalesce(shiftleft(shiftright({window}, {bits}), {bits}) + i, 0L)))")
+
+    def hashed(other: str) -> str:
+        return f"shiftright({other}, b) = shiftright(x, b)"
+
+    def same(other: str) -> str:
+        place = "cast({} & (shiftleft(1L, b) - 1) AS int) + {}"
+        equal = (f"{text_words}[{place.format(other, i)}] = {text_words}[{place.format('x', i)}]" for i in range(3))
+        return " AND ".join([hashed(other), *equal])
+
+    def neighbour(check) -> str:
+        return f"((k + 1 < size(s) AND {check('s[k + 1]')}) OR (k > 0 AND {check('s[k - 1]')}))"
+
+    repeated = (f"filter(s, (x, k) -> {neighbour(hashed)} AND ({neighbour(same)} OR "
+                f"exists(s, y -> y <> x AND {same('y')})))")
     starts = f"sort_array(transform({repeated}, x -> x & (shiftleft(1L, b) - 1)))"
     covered = (f"aggregate({starts}, named_struct('n', 0L, 'end', 0L), (a, p) -> "
                "named_struct('n', a.n + p + 3 - greatest(p, a.end), 'end', p + 3), a -> a.n)")
@@ -93,7 +106,7 @@ def document_statistics(docs: DataFrame) -> DataFrame:
         length(F.array_join("w", "")).cast("long").alias("word_chars"),
         F.regexp_count("no_caps", F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        F.expr(_repeated_window_words("w")).alias("n_repeat_words"),
+        F.expr(repeated_window_words("w")).alias("n_repeat_words"),
         chars.alias("char_counts"), F.concat(per_word, rest).alias("common_counts"))
 
 
