@@ -38,10 +38,31 @@ def test_repeated_vectors_take_one_place(spark):
     assert len(once) == 18 and once == twice
 
 
-def test_components_without_exact_scores_are_refused(spark):
-    table = spark.createDataFrame([(1, [1.0]), (2, [300_000.0])], "vec_id long, embedding array<float>")
-    with pytest.raises(Exception, match="beyond 262144.0 in vector 2"):
+def test_large_components_have_exact_scores(spark):
+    schema = "vec_id long, embedding array<double>"
+    vectors = {1: [1e6, -2.5], 2: [3e7, 1.0], 3: [-3e8 - 1 / 64, 7.0], 4: [0.0, 2.0**40]}
+    whole = {i: [int(64 * x // 1) for x in v] for i, v in vectors.items()}
+    rows = nearest_vectors(spark.createDataFrame(list(vectors.items()), schema), F.col("vec_id") == 1, k=3).collect()
+    assert {r["vec_id"]: r["score"] for r in rows} == {
+        i: sum(x * y for x, y in zip(v, whole[1], strict=True)) for i, v in whole.items() if i != 1}
+
+
+def test_scores_beyond_a_long_are_refused(spark):
+    table = spark.createDataFrame([(1, [1e9]), (2, [1e9])], "vec_id long, embedding array<double>")
+    with pytest.raises(Exception, match="too large"):
         nearest_vectors(table, F.lit(True)).collect()
+    with pytest.raises(Exception, match="in vector 3"):
+        nearest_vectors(spark.createDataFrame([(3, [1e300])], table.schema), F.lit(True)).collect()
+
+
+def test_many_blocks_and_batches_give_the_same_neighbours(spark, monkeypatch):
+    draw = np.random.default_rng(6)
+    rows = [(i, v, "x", "x", "x") for i, v in enumerate(draw.normal(0, 1, (200, 5)).tolist())]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, block string, v string, queries string")
+    once = sorted(nearest_vectors(table, F.col("vec_id") % 3 == 0, k=4).collect())
+    monkeypatch.setattr("tidemark.llm.vector_search.BLOCK_ROWS", 30)
+    monkeypatch.setattr("tidemark.llm.vector_search.QUERY_ROWS", 8)
+    assert len(once) == 67 * 4 and once == sorted(nearest_vectors(table, F.col("vec_id") % 3 == 0, k=4).collect())
 
 
 def test_the_best_branch_of_a_tree_becomes_a_conversation(spark):

@@ -8,6 +8,7 @@ arithmetic. The best vectors are then read off the summed slices, most significa
 from __future__ import annotations
 
 from collections.abc import Iterator
+from operator import mul
 
 import numpy as np
 import pandas as pd
@@ -19,7 +20,7 @@ from tidemark.llm.common import stored
 
 BLOCK_ROWS = 32_768
 QUERY_ROWS = 128
-LARGEST = 2**24  # quantised components are within this range, so sums stay exact
+LARGEST = 2**61  # quantised components are within this range, so that differences of two fit 64 bits
 
 
 def build_slices(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -64,7 +65,7 @@ def add_slices(slices: np.ndarray, query: np.ndarray) -> tuple[list[np.ndarray],
             waiting.setdefault(weight + 1, []).append(carry)
         total.append(maps[0])
         weight += 1
-    return total, -int(size[query < 0].sum()) * (2**bits - 1)
+    return total, -sum(map(int, size[query < 0])) * (2**bits - 1)
 
 
 def top_rows(total: list[np.ndarray], allowed: np.ndarray, k: int) -> np.ndarray:
@@ -87,16 +88,17 @@ def nearest_vectors(vectors: DataFrame, is_query, k: int = 20, scale: int = 64)
     ``vectors`` has ``vec_id, embedding``; ``is_query`` is a condition on its columns. Components count as
     floor(scale * x). Equal scores go to smaller ids. Vectors that are NULL, empty or hold NULL or
     non-finite components take no part; where lengths differ, missing components count as zero.
-    Repeated rows of one id are one vector; if they differ, the first in order of components counts. A
-    component beyond LARGEST / scale is an error, because its scores could not be exact. All vectors are indexed in blocks of about
+    Repeated rows of one id are one vector; if they differ, the first in order of components counts.
+    Sums are exact at any size; a component beyond LARGEST / scale, or a score among the best that doesn't fit a long,
+    is an error. All vectors are indexed in blocks of about
     BLOCK_ROWS, and every block meets every batch of queries.
 
     Returns ``query_id, rank, vec_id, score``.
     """
     sound = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
     beyond = F.raise_error(F.concat(F.lit(f"A component is beyond {LARGEST / scale} in vector "), F.col("vec_id").cast("string")))
-    quantised = F.transform("embedding", lambda x: F.when(F.abs(x.cast("double")) > LARGEST / scale, beyond.cast("int"))
-                            .otherwise(F.floor(F.lit(float(scale)) * x.cast("double")).cast("int")))
+    quantised = F.transform("embedding", lambda x: F.when(F.abs(x.cast("double")) > LARGEST / scale, beyond.cast("long"))
+                            .otherwise(F.floor(F.lit(float(scale)) * x.cast("double"))))
     rows = (vectors.where(F.col("vec_id").isNotNull() & (F.size("embedding") > 0) & F.coalesce(sound, F.lit(False)))
             .select(F.col("vec_id").cast("long").alias("vec_id"), quantised.alias("v"), is_query.alias("q")))
     rows = stored(rows.groupBy("vec_id").agg(F.min("v").alias("v"), F.bool_or("q").alias("q")), "vectors")
@@ -139,9 +141,9 @@ def nearest_vectors(vectors: DataFrame, is_query, k: int = 20, scale: int = 64)
                     allowed = every.copy()
                     allowed[:len(ids)][ids == query["vec_id"]] = 0
                     at = top_rows(total, np.packbits(allowed, bitorder="little").view(np.uint64), k)
-                    score = np.full(len(at), offset + int(weights @ low), np.int64)
-                    for b, bits in enumerate(total):
-                        score += ((bits[at // 64] >> (at % 64).astype(np.uint64)) & np.uint64(1)).astype(np.int64) << b
+                    offset += sum(map(mul, weights.tolist(), low.tolist()))
+                    ones = np.stack([bits[at // 64] >> (at % 64).astype(np.uint64) & np.uint64(1) for bits in total], 1)
+                    score = np.array([offset + sum(1 << b for b in np.flatnonzero(x).tolist()) for x in ones], np.int64)
                     found.append(pd.DataFrame({"query_id": query["vec_id"], "vec_id": ids[at], "score": score}))
                 yield pd.concat(found)
 
