@@ -110,6 +110,16 @@ def test_duration_quantiles_are_near_exact_ranks(spark):
             assert positions and min(abs(p - target) for p in positions) <= allowed
 
 
+def test_heavy_pages_are_found_among_more_pages_than_are_tracked(spark):
+    # Page 1 has a tenth of all views, page 2 a fiftieth; 20,000 others share the rest.
+    number = F.when(F.col("id") % 10 == 0, 1).when(F.col("id") % 50 == 1, 2).otherwise(3 + F.hash("id") % 10_000)
+    views = spark.range(100_000, numPartitions=6).select(
+        F.concat(F.lit("/"), number, F.lit("?q="), "id").alias("page_url"), F.lit(" Page_View").alias("event_type"))
+    found = {r.page: r.est_views for r in report_ops.heavy_pages(views, tracked=3500).collect()}
+    assert set(found) == {"/1", "/2"}
+    assert abs(found["/1"] - 10_000) <= 110 and abs(found["/2"] - 2_000) <= 110
+
+
 def test_heavy_pages_hold_their_share(spark):
     tables = data_dir("odd")
     counts = {r.page: r.views for r in

@@ -194,16 +194,19 @@ def page_view_counts(deduped: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("views")))
 
 
-def heavy_pages(deduped: DataFrame, min_share: float = 0.01) -> DataFrame:
-    """Pages holding at least ``min_share`` of all page views, with their view counts.
+def heavy_pages(deduped: DataFrame, min_share: float = 0.01, tracked: int = 10_000) -> DataFrame:
+    """Pages with at least ``min_share`` of all views, and about how many each has.
 
-    Counts are exact partial aggregates per page, so each estimate equals the
-    true count.
+    A sketch of frequent items keeps ``tracked`` pages at most, however many there are, and sketches of all tasks merge
+    into one. Its counts are wrong by at most 3.5 / ``tracked`` of all views. Every page with the share is found, and
+    none with less than half of it.
     """
-    counts = page_view_counts(deduped)
-    n = counts.agg(F.sum("views").alias("n")).first()["n"] or 0
-    return (counts.where(F.col("views") >= F.lit(min_share * n))
-            .select("page", F.col("views").cast("bigint").alias("est_views")))
+    views = _page_views(deduped).select(page_path().alias("page"))
+    most = int(2 / min_share)
+    found = views.agg(F.count(F.lit(1)).alias("__all"), F.expr(f"approx_top_k(page, {most}, {tracked})").alias("__top"))
+    return (found.select("__all", F.inline("__top"))
+            .where(F.col("count") >= 0.75 * min_share * F.col("__all"))
+            .select(F.col("item").alias("page"), F.col("count").alias("est_views")))
 
 
 def page_dwell_time(deduped: DataFrame) -> DataFrame:
