@@ -183,6 +183,22 @@ def test_similar_users_match_brute_force(spark):
     assert len([p for p in high if p in got]) >= 0.9 * len(high)
 
 
+def test_unlike_users_are_dropped_before_pairs_are_written(spark, monkeypatch):
+    # Made-up users with 8 common pages and 12 of their own: Jaccard index 0.25 for all 44850 pairs.
+    rows = [(u, f"/common/{p}" if p < 8 else f"/own/{u}/{p}", 20) for u in range(300) for p in range(20)]
+    written, store = {}, graph.stored
+
+    def counted(df, label):
+        found = store(df, label)
+        written[label] = found.count()
+        return found
+
+    monkeypatch.setattr(graph, "stored", counted)
+    page_sets = spark.createDataFrame(rows, "user_id bigint, page string, pages bigint")
+    assert graph.similar_user_pairs(page_sets).count() == 0
+    assert written["similar-candidates"] < 2000
+
+
 def test_identity_groups_match_union_find(spark):
     # Made-up customers sharing e-mails in different letter case and spacing.
     rows = [("10", "A@x.com"), ("11", " a@x.com "), ("12", "b@x.com"), ("12", "c@x.com"),
