@@ -199,6 +199,20 @@ def test_unlike_users_are_dropped_before_pairs_are_written(spark, monkeypatch):
     assert written["similar-candidates"] < 2000
 
 
+def test_page_rank_computes_its_transitions_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    moves = spark.createDataFrame([("/a", "/b", 2), ("/b", "/a", 1), ("/b", "/c", 1)],
+                                  "from_page string, to_page string, transitions bigint")
+    assert graph.page_rank(moves.mapInPandas(counted, moves.schema)).count() == 3
+    assert seen.value == 3
+
+
 def test_identity_groups_match_union_find(spark):
     # Made-up customers sharing e-mails in different letter case and spacing.
     rows = [("10", "A@x.com"), ("11", " a@x.com "), ("12", "b@x.com"), ("12", "c@x.com"),
