@@ -17,7 +17,7 @@ from tidemark.llm.license_scan import NoticeMatcher, scan_licenses
 from tidemark.llm.mixing import mix_sources
 from tidemark.llm.ngram_join import similar_groups
 from tidemark.llm.packing import cover_lengths, pack_documents, plan_patterns
-from tidemark.llm.preference_ranking import fit_preferences, score_documents
+from tidemark.llm.preference_ranking import fit_preferences, score_documents, text_measures
 from tidemark.llm.quality_rules import judge_documents, repeated_window_words
 from tidemark.llm.tokens import WordTokenizer, count_tokens, text_encoder
 
@@ -182,6 +182,18 @@ def test_ranking_learns_to_tell_noise_from_prose(spark, docs):
     assert {r["quality_score"] for r in score_documents(docs, empty).collect()} == {empty.cut}
 
 
+def test_ranking_weighs_every_pair_of_documents(spark):
+    # Made-up texts: both labels hold commas and capitals, in different shares.
+    rows = [(i, " ".join(w + "," if DRAW.random() < 0.1 + 0.1 * (i % 3 == 0) else w.title() if DRAW.random() < 0.2 else w
+                         for w in prose(40).split()), int(i % 3 == 0)) for i in range(300)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    weights = fit_preferences(table.drop("quality"), table.drop("text")).weights
+    good, bad = (np.array([text_measures(text) for _, text, label in rows if label == q]) for q in (1, 0))
+    gaps = (good[:, None] - bad).reshape(-1, len(weights))
+    slope = 1e-4 * weights - (gaps / (1 + np.exp(gaps @ weights))[:, None]).mean(axis=0)
+    assert np.abs(slope).max() < 2e-5
+
+
 def test_repeated_windows_are_equal_in_words_not_in_hashes(spark):
     texts = [["a", "b", "c"], ["a", "b", "c", "x", "a", "b", "c"], list("aaaa"), [], ["a"], prose(60).split() * 2,
              *(DRAW.choice(VOCABULARY[:n], 80).tolist() for n in (3, 5, 8, 12, 400))]

@@ -7,7 +7,7 @@ the preferred one. A score quantile then separates documents to keep from the ot
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from operator import eq
 
@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.session import stored
+
 # Printable ASCII characters that are neither letters nor digits; each is one measure.
 MARKS = np.frombuffer(rb"""!"#$%&'()*+,-./:;<=>?@[\]^_`{|}~""", np.uint8)
 N_MEASURES = len(MARKS) + 8
@@ -53,55 +55,88 @@ class PreferenceModel:
         return 1 / (1 + np.exp(-np.clip(raw, -50, 50)) * (1 - self.cut) / self.cut)
 
 
-def fit_weights(good: np.ndarray, bad: np.ndarray, pairs: int = 50_000, penalty: float = 1e-4,
-                seed: int = 11) -> np.ndarray:
-    """Minimise the mean logistic loss of ``weights @ (good - bad)`` over random pairs, by Newton's method."""
-    draw = np.random.default_rng(seed)
-    gap = good[draw.integers(len(good), size=pairs)] - bad[draw.integers(len(bad), size=pairs)]
-    weights = np.zeros(gap.shape[1])
+def _total(rows: DataFrame, size: int, add: Callable[[np.ndarray, np.ndarray, np.ndarray], None]) -> np.ndarray:
+    """Sum of ``size`` numbers over all rows; ``add(total, labels, measures)`` takes in one batch."""
+    def part(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(size)
+        for batch in batches:
+            if len(batch):
+                add(total, batch["quality"].to_numpy(), np.stack(batch["measures"].to_numpy()))
+        yield pd.DataFrame({"total": [total.tobytes()]})
+
+    return rows.mapInPandas(part, "total binary").rdd.map(lambda r: np.frombuffer(r.total)).treeReduce(np.add)
+
+
+def fit_weights(rows: DataFrame, penalty: float = 1e-4) -> np.ndarray:
+    """Minimise the mean logistic loss of ``weights @ (good - bad)`` over all pairs, by Newton's method.
+
+    ``rows`` has ``quality, measures``. What a document adds depends on the other label's documents
+    only through their scores. These are counted in steps of 1/32, so each round reads every
+    document twice and never forms a pair. Scores 32 or more from the middle count as 32.
+    """
+    bins, d = 2048, N_MEASURES
+    at = (np.arange(bins) - bins // 2) / 32
+    weights, middle = np.zeros(d), np.zeros(d)
+
+    def places(measures: np.ndarray) -> np.ndarray:
+        return np.clip(np.rint((measures - middle) @ weights * 32) + bins // 2, 0, bins - 1).astype(int)
+
+    def add_places(total: np.ndarray, labels: np.ndarray, measures: np.ndarray) -> None:
+        np.add.at(total.reshape(2, bins, d + 1), (labels, places(measures)),
+                  np.column_stack([np.ones(len(labels)), measures - middle]))
+
     for _ in range(30):
-        wrong = 1 / (1 + np.exp(np.clip(gap @ weights, -50, 50)))
-        slope = penalty * weights - gap.T @ wrong / pairs
-        curve = (gap * (wrong * (1 - wrong))[:, None]).T @ gap / pairs + penalty * np.eye(len(weights))
+        found = _total(rows, 2 * bins * (d + 1), add_places).reshape(2, bins, d + 1)
+        (n_bad, bad), (n_good, good) = ((x[:, 0] / x[:, 0].sum(), x[:, 1:] / x[:, 0].sum()) for x in found)
+        wrong = 1 / (1 + np.exp(at[:, None] - at))  # how far a good document (row) fails to outrank a bad one
+        slope = penalty * weights - (wrong @ n_bad) @ good + (n_good @ wrong) @ bad
+        bend = wrong * (1 - wrong)
+        share = np.stack([n_good @ bend, bend @ n_bad]) / found[:, :, 0].sum(axis=1)[:, None]
+
+        def add_squares(total: np.ndarray, labels: np.ndarray, measures: np.ndarray, share=share) -> None:
+            x = measures - middle
+            total += ((x * share[labels, places(measures)][:, None]).T @ x).ravel()
+
+        cross = good.T @ bend @ bad
+        curve = _total(rows, d * d, add_squares).reshape(d, d) - cross - cross.T + penalty * np.eye(d)
         step = np.linalg.solve(curve, slope)
-        weights -= step * min(1.0, 5.0 / max(np.linalg.norm(step), 1e-12))
-        if np.abs(step).max() < 1e-6:
+        step *= min(1.0, 5.0 / max(np.linalg.norm(step), 1e-12))
+        weights = weights - step
+        middle = middle + found[:, :, 1:].sum(axis=(0, 1)) / found[:, :, 0].sum()
+        if np.abs(step).max() < 1e-3:
             break
     return weights
 
 
-def fit_preferences(docs: DataFrame, labels: DataFrame, sample: int = 10_000) -> PreferenceModel:
-    """Learn the ranking from labelled documents.
+def fit_preferences(docs: DataFrame, labels: DataFrame) -> PreferenceModel:
+    """Learn the ranking from all labelled documents.
 
     ``docs`` needs ``doc_id, text``; ``labels`` has ``doc_id, quality`` with 1 for preferred
-    documents and 0 for others. At most ``sample`` documents of each label are used, those with the
-    smallest hash of their id; this bounds what reaches the driver. The threshold is the score
-    quantile that rejects as large a share of the labelled documents as is labelled 0.
+    documents and 0 for others. Only sums over the documents reach the driver. The threshold is the
+    score that rejects as many of the labelled documents as are labelled 0.
     Without documents of both labels, every document gets the same score and is kept.
     """
-    known = labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull()).select("doc_id", "quality")
-    totals = {r["quality"]: r["count"] for r in known.groupBy("quality").count().collect()}
+    @F.pandas_udf("array<double>")
+    def measures(texts: pd.Series) -> pd.Series:
+        return pd.Series([text_measures(t) for t in texts])
+
+    known = labels.where(F.col("quality").isin(0, 1)).select("doc_id", F.col("quality").cast("int").alias("quality"))
+    # Measures are short, so that no text is shuffled.
+    rows = stored(docs.select("doc_id", measures("text").alias("measures")).join(known, "doc_id")
+                  .select("quality", "measures"), "text-measures")
+    totals = {r["quality"]: r["count"] for r in rows.groupBy("quality").count().collect()}
     if len(totals) < 2:
         return PreferenceModel()
-    some = [known.where(F.col("quality") == q).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample) for q in (0, 1)]
-    # At most 2 * sample rows.
-    rows = docs.select("doc_id", "text").join(F.broadcast(some[0].union(some[1])), "doc_id")
+    weights = fit_weights(rows)
 
-    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame({"quality": batch["quality"], "measures": [text_measures(t) for t in batch["text"]]})
+    @F.pandas_udf("double")
+    def raw_score(found: pd.Series) -> pd.Series:
+        return pd.Series(np.stack(found.to_numpy()) @ weights if len(found) else [], dtype=float)
 
-    found = rows.mapInPandas(measure, "quality int, measures array<double>").toPandas()
-    bad, good = (np.array(found.loc[found["quality"] == q, "measures"].tolist()) for q in (0, 1))
-    if not len(bad) or not len(good):
-        return PreferenceModel()
-    weights = fit_weights(good, bad)
-    raw = np.concatenate([bad @ weights, good @ weights])
-    weight = np.repeat([totals[0] / len(bad), totals[1] / len(good)], [len(bad), len(good)])
-    order = np.argsort(raw)
-    at = np.searchsorted(np.cumsum(weight[order]), totals[0])
-    ends = raw[order][[min(at, len(raw) - 1), min(at + 1, len(raw) - 1)]]
-    return PreferenceModel(weights, float(ends.mean()))
+    last = totals[0] - 1  # place of the last rejected document in ascending order
+    ends = (rows.select(raw_score("measures").alias("score")).sort("score").rdd.zipWithIndex()
+            .filter(lambda x: last <= x[1] <= last + 1).map(lambda x: x[0].score).collect())
+    return PreferenceModel(weights, float(np.mean(ends)))
 
 
 def score_documents(docs: DataFrame, model: PreferenceModel) -> DataFrame:
