@@ -10,7 +10,7 @@ from tidemark.operators import ingest, reports
 from tidemark.operators.baskets import viewed_together
 from tidemark.operators.customer_history import customer_versions
 from tidemark.operators.landed_schema import CLICK_TYPES, key_types
-from tidemark.plans.stored_history import refresh_session_table, restate_summary
+from tidemark.plans.stored_history import refresh_session_table, restate_summary, summary_of_days
 from tidemark.schemas import TABLES
 from tidemark.sources.warehouse import Warehouse
 
@@ -118,6 +118,22 @@ def test_only_days_whose_figures_change_are_written_again(spark, scratch):
     assert restate_summary(wh, new).count() == 0
 
 
+def test_days_are_summed_up_from_one_pass_over_the_fact(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    wh.append("click_facts", spark.createDataFrame([
+        event("a", 1, at(1), 5), event("a", 1, at(2), 6),  # the copy loaded first counts, on a day not asked for
+        event("b", 1, at(3), 6), event("b", 1, at(2), 5),
+        event("c", 2, at(2), 5, None, None), event("c", 2, at(2), 5, None, None),
+        event(None, 3, at(2), 5), event("d", 3, None, 5)], TABLES["click_facts"]))
+    found = summary_of_days(wh.read("click_facts"), [at(2).date()])
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parquet") == 1 and "Join" not in plan
+    scan = found._jdf.queryExecution().executedPlan().toString().split("ReadSchema:")[1]
+    assert "page_url" not in scan and "event_time" in scan
+    assert {(r.event_type, r.events, r.users) for r in found.collect()} == {("page_view", 1, 1), (None, 1, 1)}
+    assert summary_of_days(wh.read("click_facts"), []).count() == 0
+
+
 def test_large_baskets_are_paired_in_chunks(spark):
     baskets = [(1, at(1).date(), p) for p in "abcdefg"] + [(2, at(1).date(), p) for p in "ab"] + [(1, at(2).date(), p) for p in "az"]
     table = spark.createDataFrame(baskets, "user_id long, day date, product string")

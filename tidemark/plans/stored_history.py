@@ -74,19 +74,27 @@ def session_table_daily(spark: SparkSession, tables_dir: str, daily_loads: int =
     return refresh_session_table(wh)
 
 
+def summary_of_days(facts: DataFrame, days: list[dt.date]) -> DataFrame:
+    """The ``daily_engagement_summary`` of some days, from one pass over the fact.
+
+    Conflicting copies of an event can lie on several days, and which one counts depends on all of them, so days are
+    chosen after copies are resolved. Rows without an event id don't count.
+    """
+    # Page addresses only break ties between copies that have the same figures; without them far fewer bytes move.
+    rows = facts.where(F.col("event_id").isNotNull()).withColumn("page_url", F.lit(None).cast("string"))
+    return daily_engagement_summary(dedup_events(rows).where(F.to_date("event_time").isin(days)))
+
+
 def restate_summary(wh: Warehouse, new_rows: DataFrame) -> DataFrame:
     """Bring the stored ``daily_engagement_summary`` up to newly inserted fact rows; returns what changed.
 
-    Only days with new events are computed again, from the rows of the events that have a copy on such a day; only
-    days whose figures change are written. Without new rows nothing is.
+    Only days with new events are computed again, and only days whose figures change are written. Without new rows
+    nothing is.
     """
     rows = new_rows.where(F.col("event_time").isNotNull())
     days = [r.day for r in rows.select(F.to_date("event_time").alias("day")).distinct().collect()]
-    summary, facts = wh.read("daily_engagement_summary"), wh.read("click_facts")
-    # Conflicting copies of an event can lie on several days, and which one counts depends on all of them.
-    touched = facts.where(F.to_date("event_time").isin(days)).select("event_id").distinct()
-    fresh = daily_engagement_summary(dedup_events(facts.join(touched, "event_id", "left_semi")))
-    fresh = wh.replace("_fresh_summary", fresh.where(F.col("event_date").isin(days)))
+    summary = wh.read("daily_engagement_summary")
+    fresh = wh.replace("_fresh_summary", summary_of_days(wh.read("click_facts"), days))
     keys, values = ["event_date", "event_type"], ["events", "users", "total_duration_ms"]
     before = summary.where(F.col("event_date").isin(days)).select(*keys, *[F.col(c).alias(f"{c}_before") for c in values])
     same_key = (before.event_date == fresh.event_date) & before.event_type.eqNullSafe(fresh.event_type)
