@@ -67,6 +67,21 @@ def test_sessions_match_a_sequential_walk(spark, bucket_unit):
     assert got == expected
 
 
+def test_page_moves_sort_events_into_buckets_once(spark):
+    minutes = lambda m: T0 + dt.timedelta(minutes=m)
+    rows = [("a", 1, "click", "/x", 1, minutes(50), T0), ("b", 1, "click", "/y", 1, minutes(70), T0),
+            ("c", 1, "click", "/x", 1, minutes(100), T0), ("d", 1, "click", "/y", 1, minutes(131), T0),  # 31 minutes later
+            ("e", 1, "click", None, 1, minutes(132), T0), ("f", 1, "click", "/x", 1, minutes(133), T0),
+            ("g", 1, "click", "/y", 1, minutes(600), T0), ("h", 1, "click", "/y", 1, minutes(600), T0),
+            ("i", None, "click", "/x", 1, minutes(51), T0), ("j", 1, "click", "/x", 1, None, T0)]
+    events = spark.createDataFrame(rows, SCHEMA).repartition("event_id").withColumn("page", F.col("page_url"))
+    found = report_ops.page_transitions(ev.assign_sessions(events, carry=["page"]))
+    assert {tuple(r) for r in found.collect()} == {("/x", "/y", 1, 1), ("/y", "/x", 1, 1), ("/y", "/y", 1, 1)}
+    plans = found._jdf.queryExecution()
+    assert plans.optimizedPlan().toString().count("Join Inner") == 1
+    assert "ReusedExchange" in plans.executedPlan().toString()  # both sides of the join read one shuffle
+
+
 def test_exact_rank_matches_sql_rank(spark):
     values = [(i, v) for i, v in enumerate([5, 3, 3, 9, 1, 5, 5, 0, 9, 2] * 30)]
     df = spark.createDataFrame(values, "id long, v long")

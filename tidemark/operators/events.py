page_transitions: join session events with one bucket table from one shuffle

Symptom: counting page moves wrote nine times as many bytes to shuffles as its input holds.
Evidence: finding the previous event and finding the session start each joined the events with a table made from the same events, so the de-duplicated clicks were sorted and dealt by user and hour three times (125, 125 and 96 MB over 2.6 million clicks).
Fix: one table with a row per user and hour now gives both, and rows without a user or time are dropped before the shuffle, so that both sides of the one join left can read the same shuffle.
Effect: at 1 GB of input CPU 702 -> 711 s, shuffle 6.80 -> 4.40 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 646 -> 470 MB; at 6 GB of input CPU 3426 -> 2579 s, shuffle 41.12 -> 26.54 GB, spill 0.00 -> 0.00 GB, read 4.29 -> 4.29 GB, longest task 18 -> 23 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 833 -> 602 s, shuffle 6.52 -> 4.18 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.70 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 721 -> 436 MB.

@@ -39,30 +39,47 @@ def dedup_events(facts: DataFrame) -> DataFrame:
 
 
 def with_previous(events: DataFrame, key: str, time: str, tiebreak: str,
-                  carry: list[str], bucket_unit: str = BUCKET_UNIT) -> DataFrame:
+                  carry: list[str], gap_seconds: int, bucket_unit: str = BUCKET_UNIT) -> DataFrame:
     """Add ``__prev_<c>`` for ``time`` and each ``carry`` column: the values of
-    the preceding row of the same ``key`` in (time, tiebreak) order.
+    the preceding row of the same ``key`` in (time, tiebreak) order; and
+    ``__run_start``: the time of the latest row so far that has no preceding row
+    or follows it by more than ``gap_seconds``.
 
-    Rows are ordered inside (key, time bucket) windows; the first row of a
-    bucket takes the last row of the key's previous non-empty bucket, found in
-    a table with one row per (key, bucket).
+    Rows are ordered inside (key, time bucket) windows. What a bucket's rows need
+    from earlier buckets is found in one table with one row per (key, bucket).
     """
+    def after_gap(before: Column, at: Column) -> Column:
+        return F.unix_micros(at) - F.unix_micros(before) > F.lit(gap_seconds * 1_000_000)
+
     cols = [time, tiebreak, *[c for c in carry if c not in (time, tiebreak)]]
-    bucketed = events.withColumn("__bucket", F.date_trunc(bucket_unit, F.col(time)))
+    # The join below drops rows without a key or time. Dropped here, both of its sides can read the same shuffle.
+    bucketed = (events.withColumn("__bucket", F.date_trunc(bucket_unit, F.col(time)))
+                .where(F.col(key).isNotNull() & F.col("__bucket").isNotNull()))
     w_in = Window.partitionBy(key, "__bucket").orderBy(time, tiebreak)
     inner = bucketed.select("*", F.lag(F.lit(True)).over(w_in).alias("__has_in"),
                             F.lead(F.lit(True)).over(w_in).alias("__has_next"),
                             *[F.lag(c).over(w_in).alias(f"__in_{c}") for c in cols])
+    so_far = w_in.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local_start = F.when(after_gap(F.col(f"__in_{time}"), F.col(time)), F.col(time))
+    inner = inner.select("*", F.max(local_start).over(so_far).alias("__local_start"),
+                         F.min(time).over(so_far).alias("__first"))
     # The last row of each bucket, read off the window output (no aggregate).
     buckets = inner.where(F.col("__has_next").isNull()).select(
-        key, "__bucket", F.struct(*[F.col(c).alias(c) for c in cols]).alias("__last"))
+        key, "__bucket", "__first", "__local_start", F.struct(*[F.col(c).alias(c) for c in cols]).alias("__last"))
     w_b = Window.partitionBy(key).orderBy("__bucket")
-    buckets = buckets.select(key, "__bucket", F.lag("__last").over(w_b).alias("__before"))
+    buckets = buckets.withColumn("__before", F.lag("__last").over(w_b))
+    before = F.col(f"__before.{time}")
+    first_start = F.when(before.isNull() | after_gap(before, F.col("__first")), F.col("__first"))
+    # The latest start in earlier buckets, for rows before the bucket's first start.
+    carried = F.max(F.coalesce(F.col("__local_start"), first_start)).over(
+        w_b.rowsBetween(Window.unboundedPreceding, -1))
+    buckets = buckets.select(key, "__bucket", "__before", F.coalesce(first_start, carried).alias("__carried_start"))
     joined = inner.join(buckets, [key, "__bucket"])
     first_in_bucket = F.col("__has_in").isNull()
     prev = [F.when(first_in_bucket, F.col(f"__before.{c}")).otherwise(F.col(f"__in_{c}"))
             .alias(f"__prev_{c}") for c in cols]
-    return joined.select(*events.columns, "__bucket", "__has_next", *prev)
+    return joined.select(*events.columns, "__bucket", *prev,
+                         F.coalesce("__local_start", "__carried_start").alias("__run_start"))
 
 
 def assign_sessions(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,
@@ -74,25 +91,11 @@ def assign_sessions(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,
     ``gap_seconds`` after the previous one; exactly the gap stays in the
     session. Events need non-NULL key and time.
     """
-    prev = with_previous(events, key, time, tiebreak, carry or [], bucket_unit)
+    prev = with_previous(events, key, time, tiebreak, carry or [], gap_seconds, bucket_unit)
     gap = F.unix_micros(F.col(time)) - F.unix_micros(F.col(f"__prev_{time}"))
-    flagged = prev.withColumn(
-        "__is_start", F.col(f"__prev_{time}").isNull() | (gap > F.lit(gap_seconds * 1_000_000)))
-    start_time = F.when(F.col("__is_start"), F.col(time))
-    w_in = (Window.partitionBy(key, "__bucket").orderBy(time, tiebreak)
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    with_local = flagged.withColumn("__local_start", F.max(start_time).over(w_in))
-    # The latest start in earlier buckets, for rows before the bucket's first start;
-    # a bucket's latest start is the running value at its last row.
-    per_bucket = with_local.where(F.col("__has_next").isNull()).select(
-        key, "__bucket", F.col("__local_start").alias("__bucket_start"))
-    w_b = (Window.partitionBy(key).orderBy("__bucket")
-           .rowsBetween(Window.unboundedPreceding, -1))
-    carried = per_bucket.select(key, "__bucket",
-                                F.max("__bucket_start").over(w_b).alias("__carried_start"))
-    return (with_local.join(carried, [key, "__bucket"])
-            .withColumn("session_start", F.coalesce("__local_start", "__carried_start"))
-            .drop("__local_start", "__carried_start", "__has_next"))
+    return prev.withColumn(
+        "__is_start", F.col(f"__prev_{time}").isNull() | (gap > F.lit(gap_seconds * 1_000_000))
+    ).withColumnRenamed("__run_start", "session_start")
 
 
 def session_events(deduped: DataFrame, carry: list[str] | None = None) -> DataFrame:
