@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.license_notices import common_notices
 from tidemark.llm.license_scan import NoticeMatcher, scan_licenses
 from tidemark.llm.mixing import mix_sources
-from tidemark.llm.ngram_join import similar_groups
+from tidemark.llm.ngram_join import Shingler, part_keys, similar_groups
 from tidemark.llm.packing import cover_lengths, pack_documents, plan_patterns
 from tidemark.llm.preference_ranking import fit_preferences, score_documents, text_measures
 from tidemark.llm.quality_rules import judge_documents, repeated_window_words
@@ -92,6 +92,27 @@ def test_near_duplicate_groups_match_all_pairs(docs, n, percent):
     assert found == {i: (len(s), g) for i, (s, g) in enumerate(zip(sets, group, strict=True))}
 
 
+def test_ngram_sets_are_sorted_and_leave_nothing_in_memory():
+    shingler = Shingler(2)
+    held = dict(vars(shingler))
+    sets = [shingler(t) for t in TEXTS]
+    assert vars(shingler) == held  # no words are kept, so memory doesn't grow with the vocabulary
+    for text, grams in zip(TEXTS, sets, strict=True):
+        words = (text or "").encode().lower().split()
+        assert len(grams) == len(set(zip(words, words[1:], strict=False)) or words[:1])
+        assert (grams[1:] > grams[:-1]).all()
+    assert shingler("b a b a").tolist() == shingler("A b  a b").tolist()
+
+
+def test_similar_ngram_sets_share_a_part():
+    for size in (1, 2, 7, 30, 400, 5000):
+        grams = np.unique(DRAW.integers(0, 2**63, size).astype(np.uint64))
+        # Left out of one set at random: as many n-grams as 80% allow.
+        part = np.sort(DRAW.permutation(grams)[:-(-80 * len(grams) // 100)])
+        assert np.intersect1d(part_keys(grams, 80), part_keys(part, 80)).size
+    assert part_keys(grams[:0], 80).size == 0
+
+
 def test_near_duplicate_groups_of_nothing(nothing):
     assert similar_groups(nothing).count() == 0
 

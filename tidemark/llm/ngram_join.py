op3_ngram_join: hash words directly and sum n-gram parts without sorting

Symptom: grouping near duplicates spends most of its CPU time in Python, turning each text into its set of word n-grams.
Fix: words are hashed directly, distinct n-grams come from one sort, and the sums of the parts are added up in place. Workers no longer hold a cache of up to 400,000 words.
Effect: at 0.6 GB of input CPU 872 -> 626 s, shuffle 1.50 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 2.30 -> 2.30 GB, longest task 23 -> 13 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 9912 -> 6757 s, shuffle 35.51 -> 35.51 GB, spill 0.00 -> 0.00 GB, read 25.00 -> 25.00 GB, longest task 80 -> 80 s, peak JVM execution memory of a task 237 -> 237 MB; with hot keys, at 0.6 GB of input CPU 1558 -> 1880 s, shuffle 0.74 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 131 -> 174 s, peak JVM execution memory of a task 172 -> 172 MB.

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from tidemark.llm.common import stored
 from tidemark.operators.graph import connected_components
 
-MAX_KEPT_WORDS = 400_000  # per Python worker; changes speed only
 BLOCK_DOCS = 2_000
 
 
@@ -40,25 +39,20 @@ class Shingler:
     """
 
     def __init__(self, n: int):
-        self.n, self.known = n, {}
+        self.n = n
         self.factors = _mix(np.arange(1, n + 1, dtype=np.uint64)) | np.uint64(1)
 
     def __call__(self, text: str | None) -> np.ndarray:
         words = (text or "").encode().lower().split()
         if not words:
             return np.empty(0, np.uint64)
-        known = self.known
-        if len(known) > MAX_KEPT_WORDS:
-            known.clear()
-        for word in words:
-            if word not in known:
-                known[word] = xxhash.xxh3_64_intdigest(word)
-        codes = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
+        codes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
         n = min(self.n, len(words))
         sums = np.full(len(words) - n + 1, n, np.uint64)
         for k in range(n):
             sums += codes[k:len(words) - n + 1 + k] * self.factors[k]
-        return np.unique(_mix(sums))
+        grams = np.sort(_mix(sums))  # cheaper than np.unique, which hashes before it sorts
+        return grams[np.r_[True, grams[1:] != grams[:-1]]]
 
 
 def set_key(grams: np.ndarray) -> int:
@@ -80,6 +74,7 @@ def part_keys(grams: np.ndarray, percent: int) -> np.ndarray:
     key for every choice of ``together`` of them. Sets use the parts of each group in which a partner may lie.
     """
     size, keys, top, floor = len(grams), [], 4, 0
+    mixed = _mix(grams + np.uint64(7))
     while size and 100 * size >= percent * (floor + 1):
         if size <= top:
             apart = 2 * top * (100 - percent) // (100 + percent)
@@ -87,11 +82,10 @@ def part_keys(grams: np.ndarray, percent: int) -> np.ndarray:
             spare = together + int(3 * (apart + 1) * np.exp(-smallest / (apart + 1)))
             parts = apart + spare
             part = (grams % np.uint64(parts)).astype(np.int64)
-            order = np.argsort(part, kind="stable")
-            starts = np.flatnonzero(np.diff(part[order], prepend=-1))
-            sums = np.add.reduceat(_mix(grams[order] + np.uint64(7)), starts)
-            filled = part[order][starts]
-            keys.append(_mix(sums + _mix((filled + (top << 24)).astype(np.uint64))))
+            sums = np.zeros(parts, np.uint64)
+            np.add.at(sums, part, mixed)
+            filled = np.flatnonzero(np.bincount(part))
+            keys.append(_mix(sums[filled] + _mix((filled + (top << 24)).astype(np.uint64))))
             if parts - len(filled) >= spare:
                 empty = np.setdiff1d(np.arange(parts), filled)
                 chosen = np.array(list(combinations(empty.tolist(), together)), np.uint64)
